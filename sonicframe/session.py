@@ -16,10 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "sonicframe") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "sonicframe", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session configured like the production one: UTC, AQE, Arrow, no UI."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.default.parallelism", str(shuffle_partitions))
@@ -29,6 +34,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -52,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         conf = tempfile.mkdtemp(prefix="sonicframe-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, conf)
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
@@ -67,3 +72,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (never a local checkpoint)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the Arrow-batched stages).
+
+    Zips the installed package once per session into a new temporary folder and adds it with
+    ``addPyFile``; a no-op when already shipped.
+    """
+    import shutil
+
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="sonicframe-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "sonicframe"), "zip", os.path.dirname(pkg_dir), "sonicframe")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
