@@ -7,9 +7,12 @@ start at 1 and the reported distance is unrounded.
 (the corpus dimension of largest variance). Queries and corpus rows are bucketed by that projection
 with width ``w`` and equi-joined on the query's bucket and its two neighbours, so each query sees
 only nearby rows. The projection never exceeds the true distance, so a query is proven exact when
-its k-th distance is below the radius its three buckets cover. Unproven queries (sparse regions)
-go to another round with a four times wider band; the band eventually covers the whole corpus, so
-the loop ends with every query exact. Each round is checkpointed to the shared checkpoint folder.
+its k-th distance is below the radius its buckets cover. A query that is not yet proven but has
+seen k rows knows an upper bound D on its k-th distance; the next round searches exactly the band
+``[s - D, s + D]``, at a bucket width from the ladder ``w * 4^level`` that makes the band about ten
+buckets wide, which proves it. A query that saw fewer than k rows (a sparse region) retries three
+buckets one or two levels wider. Each round is one join and one action; after the first rounds
+the pending queries and finished answers are checkpointed to the shared checkpoint folder.
 
 Hot values are trimmed before the join: of a group of identical vectors, no query ever needs more
 than its k (k + 1 when the query itself is excluded) smallest keys, so only those are joined.
@@ -18,6 +21,7 @@ A single key holding a third of the corpus therefore costs k rows, not a third o
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,23 +34,25 @@ ROUND_DECIMALS = 9
 # rounding step's half-width, so rounding cannot reorder a covered and an uncovered row.
 PROOF_SLACK = 1e-9
 MAX_ROUNDS = 40
+# Rounds whose pending set stays cached; later rounds checkpoint, so lineage never grows long.
+CACHED_ROUNDS = 2
 MAX_DIM = 65536
 
 
-def projection_axis(corpus: DataFrame, vec: str) -> int:
-    """Index of the dimension with the largest variance (0 for one-dimensional vectors)."""
+def axis_stats(corpus: DataFrame, vec: str) -> tuple[int, float | None, float | None, int]:
+    """(axis, min, max, rows) for the dimension of largest variance, from one aggregation pass."""
     rows = (
         corpus.select(F.posexplode(vec).alias("dim", "x"))
         .groupBy("dim")
-        .agg(F.var_pop("x").alias("v"))
+        .agg(F.var_pop("x").alias("v"), F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"))
         .collect()
     )
     if len(rows) > MAX_DIM:
         raise ValueError(f"vectors of {len(rows)} dimensions exceed the supported {MAX_DIM}")
-    if len(rows) <= 1:
-        return 0
-    best = max(rows, key=lambda r: ((r["v"] if r["v"] == r["v"] and r["v"] is not None else -1.0), -r["dim"]))
-    return int(best["dim"])
+    if not rows:
+        return 0, None, None, 0
+    best = max(rows, key=lambda r: ((r["v"] if r["v"] is not None and r["v"] == r["v"] else -1.0), -r["dim"]))
+    return int(best["dim"]), best["lo"], best["hi"], int(best["n"])
 
 
 def trim_duplicates(corpus: DataFrame, key: str, vec: str, keep: int, group_cols=()) -> DataFrame:
@@ -83,32 +89,43 @@ def exact_knn(
         raise ValueError("k must be positive")
     spark = queries.sparkSession
     groups = list(group_cols)
-    axis = projection_axis(corpus, corpus_vec)
+    axis, lo, hi, n = axis_stats(corpus, corpus_vec)
+    if not n:
+        return spark.createDataFrame([], _schema(queries, corpus, query_key, corpus_key, groups, out_query, out_neighbor))
     q = queries.select(
         F.col(query_key).alias("_q"), F.col(query_vec).alias("_qv"), *groups
     ).withColumn("_qs", F.col("_qv")[axis])
     c = corpus.select(F.col(corpus_key).alias("_c"), F.col(corpus_vec).alias("_cv"), *groups)
     c = trim_duplicates(c, "_c", "_cv", k + (1 if exclude_self else 0), groups).withColumn("_cs", F.col("_cv")[axis])
-    c = cut_lineage(c)
-    stats = c.agg(F.min("_cs").alias("lo"), F.max("_cs").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    empty = spark.createDataFrame([], _schema(queries, corpus, query_key, corpus_key, groups, out_query, out_neighbor))
-    if not stats["n"]:
-        return empty
-    lo, hi, n = float(stats["lo"]), float(stats["hi"]), int(stats["n"])
+    c = c.persist(StorageLevel.MEMORY_AND_DISK)
+    lo, hi = float(lo), float(hi)
     span = hi - lo
     width = span * 2.0 * (k + 1) / n if span > 0 else 1.0
     if width <= 0:
         width = 1.0
 
-    pending = cut_lineage(q)
+    def bucket(col, level):
+        return F.floor(col / (F.lit(width) * F.pow(F.lit(4.0), level.cast("double")))).cast("bigint")
+
+    slack = F.lit(2 * PROOF_SLACK)
+    # Every pending query carries a search level (bucket width = width * 4^level) and, once it has
+    # seen k rows, a proven bound on its k-th distance; a bounded query searches exactly its band.
+    pending = q.withColumn("_lv", F.lit(0)).withColumn("_bound", F.lit(None).cast("double"))
+    levels = [0]
     done = []
-    for _ in range(MAX_ROUNDS):
-        b = F.floor(F.col("_qs") / F.lit(width))
-        qx = pending.withColumn("_b", b).withColumn(
-            "_nb", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1))
+    for round_no in range(MAX_ROUNDS):
+        w = F.lit(width) * F.pow(F.lit(4.0), F.col("_lv").cast("double"))
+        b = bucket(F.col("_qs"), F.col("_lv"))
+        lo_b = F.when(F.col("_bound").isNull(), b - 1).otherwise(
+            F.floor((F.col("_qs") - F.col("_bound") - slack) / w).cast("bigint"))
+        hi_b = F.when(F.col("_bound").isNull(), b + 1).otherwise(
+            F.floor((F.col("_qs") + F.col("_bound") + slack) / w).cast("bigint"))
+        ranged = pending.withColumn("_lo", lo_b).withColumn("_hi", hi_b)
+        qx = ranged.withColumn("_nb", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
+        cx = c.withColumn("_lv", F.explode(F.array(*[F.lit(v) for v in levels]))).withColumn(
+            "_nb", bucket(F.col("_cs"), F.col("_lv"))
         )
-        cx = c.withColumn("_nb", F.floor(F.col("_cs") / F.lit(width)))
-        pairs = qx.join(cx, groups + ["_nb"], "inner")
+        pairs = qx.join(cx, groups + ["_lv", "_nb"], "inner")
         if exclude_self:
             pairs = pairs.where(F.col("_q") != F.col("_c"))
         pairs = (
@@ -117,34 +134,50 @@ def exact_knn(
             .withColumn("_dr", F.round("distance", ROUND_DECIMALS))
         )
         order = Window.partitionBy("_q", *groups).orderBy("_dr", "_c")
-        top = cut_lineage(
+        top = (
             pairs.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select("_q", *groups, "rank", "_c", "distance", "_dr")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        covered = F.least(F.col("_qs") - F.col("_lo") * w, (F.col("_hi") + 1) * w - F.col("_qs"))
+        covers_all = (F.col("_lo") * w <= F.lit(lo)) & ((F.col("_hi") + 1) * w > F.lit(hi))
+        found = top.groupBy("_q", *groups).agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_kmax"),
+                                               F.max("_dr").alias("_kth"))
+        n_found = F.coalesce(F.col("_n"), F.lit(0))
+        ok = covers_all | ((n_found >= k) & (F.col("_kth") + F.lit(PROOF_SLACK) < covered))
+        new_bound = F.when(n_found >= k, F.col("_kmax") + F.lit(PROOF_SLACK))
+        # Level whose bucket width makes the bounded band about ten buckets wide.
+        bound_level = F.greatest(
+            F.lit(0),
+            F.ceil(F.log(4.0, F.greatest(new_bound / F.lit(4.0 * width), F.lit(1e-300)))).cast("int"),
         )
-        covered = F.least(
-            F.col("_qs") - (F.col("_b") - 1) * F.lit(width), (F.col("_b") + 2) * F.lit(width) - F.col("_qs")
-        )
-        covers_all = ((F.col("_b") - 1) * F.lit(width) <= F.lit(lo)) & ((F.col("_b") + 2) * F.lit(width) > F.lit(hi))
-        found = top.groupBy("_q", *groups).agg(F.count(F.lit(1)).alias("_n"), F.max("_dr").alias("_kth"))
-        status = pending.withColumn("_b", b).join(found, ["_q", *groups], "left").select(
-            "_q",
-            *groups,
-            (
-                covers_all
-                | ((F.coalesce(F.col("_n"), F.lit(0)) >= k) & (F.col("_kth") + F.lit(PROOF_SLACK) < covered))
-            ).alias("_ok"),
-        )
-        status = cut_lineage(status)
-        ok = status.where("_ok").select("_q", *groups)
-        done.append(top.join(ok, ["_q", *groups], "left_semi"))
-        left = status.where(~F.col("_ok")).select("_q", *groups)
-        pending = cut_lineage(pending.join(left, ["_q", *groups], "left_semi"))
-        if pending.isEmpty():
+        grow = F.when(n_found * 2 < k, 2).otherwise(1)
+        next_level = F.when(new_bound.isNotNull(), bound_level).otherwise(F.col("_lv") + grow).cast("int")
+        status = ranged.join(found, ["_q", *groups], "left").select(
+            "_q", *groups, "_qv", "_qs", ok.alias("_ok"), next_level.alias("_next"), new_bound.alias("_nbound"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        summary = status.where(~F.col("_ok")).groupBy("_next").count().collect()
+        if not summary:
+            done.append(top)
+            status.unpersist()
             break
-        width *= 4.0
+        levels = sorted({int(r["_next"]) for r in summary})
+        keep = status.where("_ok").select("_q", *groups)
+        finished = top.join(keep, ["_q", *groups], "left_semi")
+        still = status.where(~F.col("_ok")).select(
+            "_q", "_qv", *groups, "_qs", F.col("_next").alias("_lv"), F.col("_nbound").alias("_bound")
+        )
+        if round_no >= CACHED_ROUNDS:
+            done.append(cut_lineage(finished))
+            pending = cut_lineage(still)
+            status.unpersist()
+            top.unpersist()
+        else:
+            done.append(finished)
+            pending = still
     else:
         raise RuntimeError("exact_knn did not converge")
+    c.unpersist()
 
     result = done[0]
     for part in done[1:]:
