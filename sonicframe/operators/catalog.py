@@ -149,3 +149,17 @@ def find_artists(artists: DataFrame, probes: DataFrame) -> DataFrame:
     )
     asked = probes.select("name").where(F.col("name").isNotNull()).distinct().withColumn("key", F.lower("name"))
     return asked.join(known, "key", "left").select("name", F.coalesce("found", F.lit(False)).alias("found"))
+
+
+def resolve_paths(rows: DataFrame, files: DataFrame, name_col: str, root: str = paths.DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """Attach to each row the smallest relative path of a file whose basename equals ``name_col``.
+
+    Rows whose name has no file are dropped; other columns (ranks included) are kept as they are.
+    The file side is reduced to one row per basename before the join.
+    """
+    located = (
+        files.select(paths.basename("path").alias("_name"), paths.relative_path("path", root).alias("relative_path"))
+        .groupBy("_name")
+        .agg(F.min("relative_path").alias("relative_path"))
+    )
+    return rows.join(located, rows[name_col] == located["_name"], "inner").drop("_name")

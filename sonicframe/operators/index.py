@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sonicframe import schemas
 from sonicframe.operators import features, scaling
+from sonicframe.session import path_exists
 from sonicframe.sources import tables
 
 INDEX_SCHEMA = "file string, _id string, vector array<double>, scaled array<double>"
@@ -50,12 +51,8 @@ def load(spark: SparkSession, location: str) -> TrackIndex:
 
 
 def exists(spark: SparkSession, location: str | None) -> bool:
-    if not location:
-        return False
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(location, "bounds"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """Whether a stored index (its bounds table) is present at ``location``."""
+    return bool(location) and path_exists(spark, os.path.join(location, "bounds"))
 
 
 def read_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,14 +71,21 @@ def sample_queries(vectors: DataFrame, seed: int, n: int = 1) -> DataFrame:
     return top.select("file", F.row_number().over(Window.orderBy("_h", "file")).cast("int").alias("rank"))
 
 
-def lookup(vectors: DataFrame, names: DataFrame) -> DataFrame:
-    """Resolve requested names to index rows, falling back to the smallest file.
+def lookup(vectors: DataFrame, names: DataFrame, on_missing: str = "first") -> DataFrame:
+    """Resolve requested names to index rows.
 
-    Returns ``name, file, is_fallback, scaled`` with one row per distinct non-null name. The
-    fallback row is one row by construction and is inlined into the plan as a literal.
+    ``on_missing='first'`` answers an unknown name with the index file with the smallest name
+    (``is_fallback`` true); ``'drop'`` leaves it out. Returns ``name, file, is_fallback, scaled``
+    with one row per distinct non-null name. The fallback row is one row by construction and is
+    inlined into the plan as a literal.
     """
-    fallback = vectors.agg(F.min(F.struct("file", "scaled")).alias("f")).first()["f"]
     asked = names.select("name").where(F.col("name").isNotNull()).distinct()
+    if on_missing == "drop":
+        hits = asked.join(vectors.select(F.col("file").alias("name"), "scaled"), "name", "inner")
+        return hits.select("name", F.col("name").alias("file"), F.lit(False).alias("is_fallback"), "scaled")
+    if on_missing != "first":
+        raise ValueError("on_missing must be 'first' or 'drop'")
+    fallback = vectors.agg(F.min(F.struct("file", "scaled")).alias("f")).first()["f"]
     found = asked.join(vectors.select(F.col("file").alias("name"), "scaled"), "name", "left")
     if fallback is None:
         return found.where(F.lit(False)).select(

@@ -99,16 +99,18 @@ def candidate_counts(index: DataFrame, projections: list[tuple[int, list[float]]
 
 
 def candidate_knn(index: DataFrame, buckets: DataFrame, k: int, key: str = "file", vec: str = "scaled",
-                  extra_groups=()) -> DataFrame:
+                  extra_groups=(), queries: DataFrame | None = None) -> DataFrame:
     """Top-k among files sharing a bucket in any table: ``*extra_groups, file, rank, neighbor, distance``.
 
     ``buckets`` holds ``key, *extra_groups, hash_table, bucket``; ``extra_groups`` lets several
-    settings (for example bucket lengths) be answered in one job.
+    settings (for example bucket lengths) be answered in one job. ``queries`` (``key, vec`` plus
+    their own ``hash_table, bucket`` rows) defaults to every indexed vector.
     """
     groups = list(extra_groups)
     with_vec = buckets.join(index.select(key, vec), key, "inner")
+    asking = with_vec if queries is None else queries
     per_bucket = neighbors.exact_knn(
-        with_vec, with_vec, k, query_key=key, corpus_key=key, query_vec=vec, corpus_vec=vec,
+        asking, with_vec, k, query_key=key, corpus_key=key, query_vec=vec, corpus_vec=vec,
         group_cols=groups + ["hash_table", "bucket"], out_query="file", out_neighbor="neighbor",
     )
     merged = per_bucket.groupBy(*groups, "file", "neighbor").agg(F.min("distance").alias("distance"))

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from sonicframe.functions import paths
 from sonicframe.operators import index as index_ops
-from sonicframe.operators import lsh, neighbors
-from sonicframe.plans import recommend
-from sonicframe.session import scratch_location
+from sonicframe.operators import catalog, lsh, neighbors
+from sonicframe.session import path_exists, scratch_location
 from sonicframe.sources import tables
 
 BUCKET_LENGTH = 0.1
@@ -84,14 +83,14 @@ def song_recommendation_lsh(spark: SparkSession, tables_dir: str, seed: int = 42
     pool = idx.vectors.join(cand, "file", "left_semi")
     top = neighbors.nearest_to_vector(pool, list(qvec), k, key="file", vec="scaled")
     files = tables.read_table(spark, tables_dir, "audio_files").select("path")
-    located = recommend._resolve_paths(top, files, "file", root)
+    located = catalog.resolve_paths(top, files, "file", root)
     return located.select(F.lit(qfile).alias("query_file"), "rank", "file", "relative_path", "distance")
 
 
 def lsh_candidate_knn(spark: SparkSession, tables_dir: str, k: int = 5, location: str | None = None,
                       out: str | None = None) -> DataFrame:
     """Approximate k nearest files of every file among files sharing a bucket; written as a table."""
-    if location is None or not index_ops.exists(spark, location):
+    if location is None or not path_exists(spark, os.path.join(location, "projections")):
         location = location or scratch_location(spark, "lsh_index")
         fit_hash_index(spark, tables_dir, location)
     idx, proj, bucket_length, buckets = load_hash_index(spark, location)

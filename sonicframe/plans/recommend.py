@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe.functions import paths
-from sonicframe.operators import features, index, neighbors, scaling
-from sonicframe.session import scratch_location
+from sonicframe.operators import catalog, features, index, neighbors, scaling
+from sonicframe.operators import lsh as lsh_ops
+from sonicframe.plans import lsh as lsh_plans
+from sonicframe.session import path_exists, scratch_location
 from sonicframe.sources import tables
 
 K = 5
@@ -85,16 +87,6 @@ def query_track_lookup(spark: SparkSession, tables_dir: str, names: DataFrame, l
     return index.lookup(idx.vectors, names)
 
 
-def _resolve_paths(neighbor_rows: DataFrame, files: DataFrame, name_col: str, root: str) -> DataFrame:
-    """Attach the smallest relative path of a file whose basename equals ``name_col``; drop misses."""
-    located = (
-        files.select(paths.basename("path").alias("_name"), paths.relative_path("path", root).alias("relative_path"))
-        .groupBy("_name")
-        .agg(F.min("relative_path").alias("relative_path"))
-    )
-    return neighbor_rows.join(located, neighbor_rows[name_col] == located["_name"], "inner").drop("_name")
-
-
 def knn_all_tracks(spark: SparkSession, tables_dir: str, k: int = K, exclude_self: bool = False, out: str | None = None) -> DataFrame:
     """The k nearest index files of every index file (exact), written as the neighbour table."""
     idx = serving_index(spark, tables_dir)
@@ -108,7 +100,7 @@ def neighbor_path_resolution(spark: SparkSession, tables_dir: str, root: str = p
     """Neighbour lists mapped to playable paths, keeping rank order and dropping unplayable rows."""
     nbrs = knn_all_tracks(spark, tables_dir)
     files = tables.read_table(spark, tables_dir, "audio_files").select("path")
-    return _resolve_paths(nbrs, files, "neighbor", root).select("file", "rank", "neighbor", "relative_path", "distance")
+    return catalog.resolve_paths(nbrs, files, "neighbor", root).select("file", "rank", "neighbor", "relative_path", "distance")
 
 
 def recommend_for_requests(
@@ -136,7 +128,7 @@ def recommend_for_requests(
         out_query="query_file", out_neighbor="file",
     )
     answers = queries.select("audio_path", "query_file", "is_fallback").join(nbrs, "query_file", "inner")
-    located = _resolve_paths(answers, files.select("path"), "file", root)
+    located = catalog.resolve_paths(answers, files.select("path"), "file", root)
     return located.select("audio_path", "query_file", "is_fallback", "rank", "file", "relative_path", "distance")
 
 
@@ -162,7 +154,7 @@ def song_recommendation_exact(
         )
     top = neighbors.nearest_to_vector(idx.vectors, list(q["scaled"]), k, key="file", vec="scaled")
     files = tables.read_table(spark, tables_dir, "audio_files").select("path")
-    located = _resolve_paths(top, files, "file", root)
+    located = catalog.resolve_paths(top, files, "file", root)
     return located.select(
         F.lit(q["file"]).alias("query_file"),
         F.lit(bool(q["is_fallback"])).alias("is_fallback"),
@@ -215,3 +207,35 @@ def knn_profile_all_tracks(spark: SparkSession, tables_dir: str, k: int = K) ->
     """The k nearest other files of every file by standardized 22-value profiles (exact)."""
     z = feature_standardize(spark, tables_dir)
     return neighbors.exact_knn(z, z, k, query_vec="z", corpus_vec="z", exclude_self=True)
+
+
+def recommend(spark: SparkSession, tables_dir: str, requests: DataFrame, k: int = K, method: str = "exact",
+              location: str | None = None, root: str = paths.DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """Answer ``audio_path`` requests by exact search or by LSH candidates, over one stored index.
+
+    ``method='exact'`` ranks the whole index; ``method='lsh'`` ranks only files sharing a hash bucket
+    with the query (the stored hash index at ``location`` is fitted when absent). Returns
+    ``audio_path, query_file, is_fallback, rank, file, relative_path, distance``.
+    """
+    files = tables.read_table(spark, tables_dir, "audio_files")
+    if method == "exact":
+        return recommend_for_requests(serving_index(spark, tables_dir, location), files, requests, k, root)
+    if method != "lsh":
+        raise ValueError("method must be 'exact' or 'lsh'")
+    location = location or scratch_location(spark, "lsh_index")
+    if not path_exists(spark, os.path.join(location, "projections")):
+        lsh_plans.fit_hash_index(spark, tables_dir, location)
+    idx, proj, bucket_length, buckets = lsh_plans.load_hash_index(spark, location)
+    asked = (
+        requests.select("audio_path").where(F.col("audio_path").isNotNull()).distinct()
+        .withColumn("name", paths.lookup_name(paths.stem(paths.basename("audio_path"))))
+    )
+    resolved = index.lookup(idx.vectors, asked.select("name"))
+    chosen = asked.join(resolved, "name", "inner").select("audio_path", F.col("file").alias("query_file"), "is_fallback")
+    query_buckets = buckets.join(chosen.select(F.col("query_file").alias("file")).distinct(), "file", "left_semi")
+    queries = query_buckets.join(idx.vectors.select("file", "scaled"), "file", "inner")
+    nbrs = lsh_ops.candidate_knn(idx.vectors, buckets, k, queries=queries)
+    answers = chosen.join(nbrs.withColumnRenamed("file", "query_file").withColumnRenamed("neighbor", "file"),
+                          "query_file", "inner")
+    located = catalog.resolve_paths(answers, files.select("path"), "file", root)
+    return located.select("audio_path", "query_file", "is_fallback", "rank", "file", "relative_path", "distance")

@@ -62,6 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the location names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for a table this run writes."""
     root = checkpoint_root(spark)

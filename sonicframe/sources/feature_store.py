@@ -30,6 +30,25 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def read_features(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Scan a whole feature collection with the declared document schema.
+
+    ``fmt`` names any Spark source (for example a document-store connector, with its options).
+    """
+    reader = spark.read.format(fmt).schema(schemas.FEATURE_DOCS)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load(location)
+
+
+def write_features(docs: DataFrame, location: str, fmt: str = "parquet", mode: str = "append", **options) -> None:
+    """Write feature documents in bulk; use ``load`` for loads that must never store a file twice."""
+    writer = docs.select(*schemas.FEATURE_DOCS.fieldNames()).write.format(fmt).mode(mode)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save(location)
+
+
 def create(docs: DataFrame, location: str) -> None:
     """Create a store whose base is ``docs`` (no-op if the store already exists)."""
     base = os.path.join(location, "base")

@@ -101,3 +101,22 @@ def test_lsh_candidates_match_brute_force(spark):
     for f in vec:
         want = brute([(f, vec[f])], [(g, vec[g]) for g in sorted(cand[f])], 5)[f]
         assert [n for _, n in sorted(got[f])] == [n for n, _ in want]
+
+
+def test_lsh_requests_rank_only_bucket_sharing_files(spark, sf001, tmp_store):
+    from sonicframe.plans import lsh as lsh_plans
+    from sonicframe.plans import recommend
+
+    reqs = spark.createDataFrame([("000/000002.mp3",), ("x/000075.wav",), ("nope.mp3",)], "audio_path string")
+    got = recommend.recommend(spark, sf001, reqs, 5, method="lsh", location=tmp_store).collect()
+    idx, _, _, buckets = lsh_plans.load_hash_index(spark, tmp_store)
+    vec = {r["file"]: r["scaled"] for r in idx.vectors.collect()}
+    bk = {}
+    for r in buckets.collect():
+        bk.setdefault(r["file"], set()).add((r["hash_table"], r["bucket"]))
+    for q in {r["query_file"] for r in got}:
+        cands = [(f, v) for f, v in vec.items() if bk[f] & bk[q]]
+        want = [n for n, _ in brute([(q, vec[q])], cands, 5)[q]]
+        have = [r["file"] for r in sorted((r for r in got if r["query_file"] == q), key=lambda r: r["rank"])]
+        ranks = [r["rank"] for r in sorted((r for r in got if r["query_file"] == q), key=lambda r: r["rank"])]
+        assert have == [want[i - 1] for i in ranks]
