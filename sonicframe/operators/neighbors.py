@@ -78,12 +78,14 @@ def exact_knn(
     group_cols=(),
     out_query: str = "file",
     out_neighbor: str = "neighbor",
+    query_k: str | None = None,
 ) -> DataFrame:
     """The k nearest corpus rows of every query: ``out_query, *group_cols, rank, out_neighbor, distance``.
 
     ``group_cols`` restrict neighbours to corpus rows with equal group values (used for hash buckets).
-    With ``exclude_self`` a corpus row whose key equals the query key is skipped. Queries with fewer
-    than k possible neighbours get all of them.
+    With ``exclude_self`` a corpus row whose key equals the query key is skipped. ``query_k`` names
+    a column of per-query neighbour counts (``k`` is then their maximum). Queries with fewer
+    possible neighbours than asked get all of them.
     """
     if k <= 0:
         raise ValueError("k must be positive")
@@ -93,8 +95,9 @@ def exact_knn(
     if not n:
         return spark.createDataFrame([], _schema(queries, corpus, query_key, corpus_key, groups, out_query, out_neighbor))
     q = queries.select(
-        F.col(query_key).alias("_q"), F.col(query_vec).alias("_qv"), *groups
-    ).withColumn("_qs", F.col("_qv")[axis])
+        F.col(query_key).alias("_q"), F.col(query_vec).alias("_qv"), *groups,
+        (F.col(query_k).cast("int") if query_k else F.lit(k)).alias("_k"),
+    ).withColumn("_qs", F.col("_qv")[axis]).persist(StorageLevel.MEMORY_AND_DISK)
     c = corpus.select(F.col(corpus_key).alias("_c"), F.col(corpus_vec).alias("_cv"), *groups)
     c = trim_duplicates(c, "_c", "_cv", k + (1 if exclude_self else 0), groups).withColumn("_cs", F.col("_cv")[axis])
     c = c.persist(StorageLevel.MEMORY_AND_DISK)
@@ -136,7 +139,7 @@ def exact_knn(
         order = Window.partitionBy("_q", *groups).orderBy("_dr", "_c")
         top = (
             pairs.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
+            .where(F.col("rank") <= F.col("_k"))
             .select("_q", *groups, "rank", "_c", "distance", "_dr")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         covered = F.least(F.col("_qs") - F.col("_lo") * w, (F.col("_hi") + 1) * w - F.col("_qs"))
@@ -144,17 +147,17 @@ def exact_knn(
         found = top.groupBy("_q", *groups).agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_kmax"),
                                                F.max("_dr").alias("_kth"))
         n_found = F.coalesce(F.col("_n"), F.lit(0))
-        ok = covers_all | ((n_found >= k) & (F.col("_kth") + F.lit(PROOF_SLACK) < covered))
-        new_bound = F.when(n_found >= k, F.col("_kmax") + F.lit(PROOF_SLACK))
+        ok = covers_all | ((n_found >= F.col("_k")) & (F.col("_kth") + F.lit(PROOF_SLACK) < covered))
+        new_bound = F.when(n_found >= F.col("_k"), F.col("_kmax") + F.lit(PROOF_SLACK))
         # Level whose bucket width makes the bounded band about ten buckets wide.
         bound_level = F.greatest(
             F.lit(0),
             F.ceil(F.log(4.0, F.greatest(new_bound / F.lit(4.0 * width), F.lit(1e-300)))).cast("int"),
         )
-        grow = F.when(n_found * 2 < k, 2).otherwise(1)
+        grow = F.when(n_found * 2 < F.col("_k"), 2).otherwise(1)
         next_level = F.when(new_bound.isNotNull(), bound_level).otherwise(F.col("_lv") + grow).cast("int")
         status = ranged.join(found, ["_q", *groups], "left").select(
-            "_q", *groups, "_qv", "_qs", ok.alias("_ok"), next_level.alias("_next"), new_bound.alias("_nbound"),
+            "_q", *groups, "_qv", "_qs", "_k", ok.alias("_ok"), next_level.alias("_next"), new_bound.alias("_nbound"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         summary = status.where(~F.col("_ok")).groupBy("_next").count().collect()
         if not summary:
@@ -165,7 +168,7 @@ def exact_knn(
         keep = status.where("_ok").select("_q", *groups)
         finished = top.join(keep, ["_q", *groups], "left_semi")
         still = status.where(~F.col("_ok")).select(
-            "_q", "_qv", *groups, "_qs", F.col("_next").alias("_lv"), F.col("_nbound").alias("_bound")
+            "_q", "_qv", *groups, "_k", "_qs", F.col("_next").alias("_lv"), F.col("_nbound").alias("_bound")
         )
         if round_no >= CACHED_ROUNDS:
             done.append(cut_lineage(finished))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,30 +70,23 @@ def user_taste_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_from_taste(taste: DataFrame, played: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """k nearest index files to each user's taste, skipping files of tracks the user played.
 
-    Exact: each user asks for k plus their played-and-indexed count neighbours, which always leaves k
-    unplayed ones; users are grouped by that count so each group is one band join.
-    Returns ``user_id, rank, file, track_id, distance``.
+    Exact: each user asks for k plus the number of index files of tracks they played, which always
+    leaves k unplayed ones after the exclusion; all users are answered by one band join with a
+    per-user neighbour count. Returns ``user_id, rank, file, track_id, distance``.
     """
     keyed = vectors.withColumn("track_id", paths.track_id_of_name("file"))
     played_files = played.join(keyed.select("file", "track_id").where(F.col("track_id").isNotNull()), "track_id", "inner")
     n_played = played_files.groupBy("user_id").agg(F.count(F.lit(1)).alias("np"))
-    sized = taste.join(n_played, "user_id", "left").withColumn("np", F.coalesce("np", F.lit(0)))
-    sizes = sorted({int(r["np"]) for r in sized.select("np").distinct().collect()})
-    tiers = _tiers(sizes)
-    parts = []
-    for lo, hi in tiers:
-        group = sized.where((F.col("np") >= lo) & (F.col("np") <= hi))
-        nb = neighbors.exact_knn(
-            group.withColumn("user_key", F.col("user_id").cast("string")), keyed, k + hi,
-            query_key="user_key", corpus_key="file", query_vec="taste", corpus_vec="scaled",
-            out_query="user_key", out_neighbor="file",
-        )
-        parts.append(nb)
-    if not parts:
+    sized = taste.join(n_played, "user_id", "left").withColumn("_ask", F.lit(k) + F.coalesce("np", F.lit(0)))
+    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
+    widest = sized.agg(F.max("_ask")).first()[0]
+    if widest is None:
         return taste.sparkSession.createDataFrame([], "user_id bigint, rank int, file string, track_id bigint, distance double")
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
+    found = neighbors.exact_knn(
+        sized.withColumn("user_key", F.col("user_id").cast("string")), keyed, int(widest),
+        query_key="user_key", corpus_key="file", query_vec="taste", corpus_vec="scaled",
+        out_query="user_key", out_neighbor="file", query_k="_ask",
+    )
     found = found.withColumn("user_id", F.col("user_key").cast("bigint")).drop("user_key")
     found = found.join(keyed.select("file", "track_id"), "file", "left")
     kept = found.join(played, ["user_id", "track_id"], "left_anti")
@@ -101,17 +95,6 @@ def recommend_from_taste(taste: DataFrame, played: DataFrame, vectors: DataFrame
     return ranked.select("user_id", F.col("rank").cast("int"), "file", "track_id", "distance")
 
 
-def _tiers(sizes: list[int]) -> list[tuple[int, int]]:
-    """Group played counts into ranges whose upper end is at most twice the lower end (plus one)."""
-    tiers: list[tuple[int, int]] = []
-    for s in sizes:
-        if tiers and s <= 2 * tiers[-1][0] + 1:
-            tiers[-1] = (tiers[-1][0], s)
-        else:
-            tiers.append((s, s))
-    return tiers
-
-
 def activity_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Batch form of the real-time recommendations: nearest unplayed tracks to each user's taste."""
     idx = recommend.serving_index(spark, tables_dir)

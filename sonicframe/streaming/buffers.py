@@ -1,71 +1,64 @@
-"""Stateful count window over a message stream: the first n valid messages of each partition.
+"""Count window over a message stream: the first n valid messages of each topic partition.
 
-State per topic partition holds at most n messages (offset, file, features) and an ``emitted``
-flag, so it is bounded by n whatever the stream's length. When the n-th valid message arrives
-the partition's answer is emitted once; later messages never change it. Messages of a partition
-are assumed to arrive in offset order across batches (as Kafka delivers them); inside a batch
-they are sorted.
+The buffer is a table written once per micro-batch (``buffer/batch_id=<b>``: at most n messages
+per partition not yet answered). Each batch merges the previous buffer with its own messages,
+keeps the n smallest offsets per partition (a window group limit, cut before the shuffle),
+answers every partition that reached n, and writes the rest back. Answered partitions are
+skipped from then on, so work and state stay bounded by n per partition however long the stream
+runs. A replayed batch reads the buffer of the batch before it, so the replay writes the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pandas as pd
+from sonicframe.operators import neighbors
+from sonicframe.streaming import runtime
 
 ANSWER_SCHEMA = "partition int, query_offset bigint, query_file string, rank int, offset bigint, file string, distance double"
-STATE_SCHEMA = "offsets array<bigint>, files array<string>, features array<array<double>>, emitted boolean"
+BUFFER_SCHEMA = "partition int, offset bigint, file string, features array<double>"
 
 
-def nearest_in_buffer(offsets, files, features, k: int) -> list[tuple]:
-    """Rank buffered messages with the query's length by distance to the query (smallest offset)."""
-    order = np.argsort(np.asarray(offsets), kind="stable")
-    offsets = [offsets[i] for i in order]
-    files = [files[i] for i in order]
-    features = [features[i] for i in order]
-    q = np.asarray(features[0], dtype=np.float64)
-    cands = []
-    for off, f, v in zip(offsets, files, features):
-        if len(v) != len(q):
-            continue
-        d = float(np.sqrt(np.sum((np.asarray(v, dtype=np.float64) - q) ** 2)))
-        cands.append((round(d, 9), off, f, d))
-    cands.sort(key=lambda c: (c[0], c[1]))
-    return [(offsets[0], files[0], rank, off, f, d) for rank, (_, off, f, d) in enumerate(cands[:k], start=1)]
+def answer(buffer: DataFrame, k: int) -> DataFrame:
+    """Rank each partition's buffered messages by distance to its smallest-offset message.
 
+    Only messages whose features have the query's length are ranked; ties go to the smaller offset.
+    The join is on the partition key with one query row per partition, so it is linear in the buffer.
+    """
+    first = Window.partitionBy("partition").orderBy("offset")
+    queries = buffer.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).select(
+        "partition", F.col("offset").alias("query_offset"), F.col("file").alias("query_file"),
+        F.col("features").alias("_qf"),
+    )
+    scored = buffer.join(queries, "partition").where(F.size("features") == F.size("_qf")).withColumn(
+        "distance", F.sqrt(F.aggregate(F.zip_with("features", "_qf", lambda a, b: (a - b) * (a - b)),
+                                       F.lit(0.0), lambda acc, x: acc + x))
+    )
+    order = Window.partitionBy("partition").orderBy(F.round("distance", neighbors.ROUND_DECIMALS), "offset")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("partition", "query_offset", "query_file", F.col("rank").cast("int"), "offset", "file", "distance")
 
-def first_n_knn(n: int, k: int):
-    """``applyInPandasWithState`` function answering each partition once its n-th valid message arrives."""
 
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        partition = int(key[0])
-        if state.exists:
-            offsets, files, features, emitted = state.get
-            offsets, files, features = list(offsets), list(files), [list(v) for v in features]
-        else:
-            offsets, files, features, emitted = [], [], [], False
-        if emitted:
-            for _ in batches:
-                pass
-            return
-        for pdf in batches:
-            pdf = pdf.sort_values("offset", kind="stable")
-            room = n - len(offsets)
-            if room <= 0:
-                break
-            take = pdf.head(room)
-            offsets += [int(x) for x in take["offset"]]
-            files += list(take["file"])
-            features += [list(v) for v in take["features"]]
-        if len(offsets) >= n:
-            rows = nearest_in_buffer(offsets[:n], files[:n], features[:n], k)
-            state.update(([], [], [], True))
-            yield pd.DataFrame(
-                [(partition, *r) for r in rows],
-                columns=["partition", "query_offset", "query_file", "rank", "offset", "file", "distance"],
-            )
-        else:
-            state.update((offsets, files, features, False))
+def step(spark: SparkSession, location: str, batch: DataFrame, batch_id: int, n: int, k: int) -> None:
+    """Advance the buffer by one micro-batch of valid messages (``partition, offset, file, features``)."""
+    previous = runtime.latest_batch_before(spark, location, "buffer", batch_id)
+    answered = runtime.read_batches(spark, location, "answers", ANSWER_SCHEMA)
+    done = answered.where(F.col(runtime.BATCH_COL) < batch_id).select("partition").distinct()
+    fresh = batch.select("partition", "offset", "file", "features").join(done, "partition", "left_anti")
+    pool = fresh if previous is None else fresh.unionByName(spark.read.schema(BUFFER_SCHEMA).parquet(previous))
+    by_offset = Window.partitionBy("partition").orderBy("offset")
+    kept = pool.withColumn("_r", F.row_number().over(by_offset)).where(F.col("_r") <= n).drop("_r")
+    kept = kept.persist()
+    full = kept.groupBy("partition").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n).select("partition")
+    runtime.write_batch(answer(kept.join(full, "partition", "left_semi"), k), location, "answers", batch_id)
+    runtime.write_batch(kept.join(full, "partition", "left_anti"), location, "buffer", batch_id)
+    kept.unpersist()
 
-    return step
+
+def partial_answers(spark: SparkSession, location: str, k: int) -> DataFrame:
+    """Answers from the partitions still buffering (fewer than n messages), flagged as partial."""
+    latest = runtime.latest_batch_before(spark, location, "buffer", None)
+    if latest is None:
+        return spark.createDataFrame([], ANSWER_SCHEMA + ", partial boolean")
+    return answer(spark.read.schema(BUFFER_SCHEMA).parquet(latest), k).withColumn("partial", F.lit(True))

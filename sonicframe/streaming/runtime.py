@@ -102,3 +102,25 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the highest ``batch_id`` per key (the current value of an update-mode changelog)."""
     last = df.groupBy(*keys).agg(F.max(BATCH_COL).alias("_last"))
     return df.join(last, keys).where(F.col(BATCH_COL) == F.col("_last")).drop("_last")
+
+
+def latest_batch_before(spark: SparkSession, location: str, table: str, batch_id: int | None) -> str | None:
+    """Folder of the highest batch of ``table`` below ``batch_id`` (any batch when None), or None."""
+    path = os.path.join(location, table)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    best = None
+    prefix = f"{BATCH_COL}="
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(prefix):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        b = int(name[len(prefix):])
+        if (batch_id is None or b < batch_id) and (best is None or b > best[0]):
+            best = (b, status.getPath().toString())
+    return None if best is None else best[1]

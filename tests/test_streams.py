@@ -45,12 +45,33 @@ def test_audio_message_errors(spark):
     assert got[3][0] == "b.mp3" and got[5][1:3] == (bytearray(b""), 0)
 
 
-def test_first_n_buffer_ranks_query_copy_next():
-    offs = [5, 1, 2, 3]
-    files = ["d", "q", "q", "x"]
-    feats = [[0.4], [0.1], [0.1], [0.1, 0.2]]
-    rows = buffers.nearest_in_buffer(offs, files, feats, 5)
-    assert [(r[2], r[3], r[5]) for r in rows] == [(1, 1, 0.0), (2, 2, 0.0), (3, 5, rows[2][5])]
+def test_buffer_answer_ranks_query_copy_next(spark):
+    rows = [(0, 5, "d", [0.4]), (0, 1, "q", [0.1]), (0, 2, "q", [0.1]), (0, 3, "x", [0.1, 0.2]), (1, 9, "z", [2.0])]
+    df = spark.createDataFrame(rows, buffers.BUFFER_SCHEMA)
+    got = [(r["partition"], r["rank"], r["offset"]) for r in buffers.answer(df, 5).orderBy("partition", "rank").collect()]
+    assert got == [(0, 1, 1), (0, 2, 2), (0, 3, 5), (1, 1, 9)]
+
+
+def test_knn_consumer_across_batches_and_restart(spark, sf001, tmp_store):
+    split_dir = _split_table(spark, sf001, "feature_messages", 4, "offset")
+    loc = os.path.join(tmp_store, "knn")
+    first = streams.runtime.read_topic_stream(spark, split_dir, "parquet", "feature_messages-[1].parquet", 1)
+    parsed = messages.parse_feature_messages(first).where(F.col("error").isNull())
+    ckpt = os.path.join(loc, "_ckpt")
+    streams.runtime.run_until_caught_up(
+        parsed.select("partition", "offset", "file", "features"),
+        lambda b, i: buffers.step(spark, loc, b, i, 100, 5), ckpt)
+    rest = streams.runtime.read_topic_stream(spark, split_dir, "parquet", "feature_messages-*.parquet", 1)
+    parsed = messages.parse_feature_messages(rest).where(F.col("error").isNull())
+    streams.runtime.run_until_caught_up(
+        parsed.select("partition", "offset", "file", "features"),
+        lambda b, i: buffers.step(spark, loc, b, i, 100, 5), ckpt)
+    got = streams.runtime.read_batches(spark, loc, "answers", buffers.ANSWER_SCHEMA).drop("batch_id")
+    whole = messages.parse_feature_messages(tables.read_table(spark, sf001, "feature_messages"))
+    valid = whole.where(F.col("error").isNull()).select("partition", "offset", "file", "features")
+    first_n = valid.withColumn("_r", F.row_number().over(Window.partitionBy("partition").orderBy("offset")))
+    want = buffers.answer(first_n.where(F.col("_r") <= 100).drop("_r"), 5)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
 def _split_table(spark, src_dir, name, parts, order_col):
@@ -101,3 +122,16 @@ def test_knn_consumer_emits_once_per_partition(spark, sf001, tmp_store):
     assert all(r["distance"] == 0.0 and r["offset"] == r["query_offset"] for r in rows if r["rank"] == 1)
     again = streams.feature_stream_knn_consumer(spark, sf001, n=100, k=5, location=tmp_store)
     assert again.count() == len(rows)
+
+
+def test_activity_stream_equals_batch_across_batches(spark, sf001, tmp_store):
+    from sonicframe.plans import activity
+
+    split_dir = _split_table(spark, sf001, "play_events", 3, "event_id")
+    for name in ("feature_docs", "raw_tracks"):
+        os.link(os.path.join(sf001, f"{name}.parquet"), os.path.join(split_dir, f"{name}.parquet"))
+    loc = os.path.join(tmp_store, "act")
+    got = streams.activity_recommend_stream(spark, split_dir, 5, loc, 1, events_file="play_events-*.parquet")
+    want = activity.activity_recommendations(spark, sf001, 5)
+    assert got.count() == want.count()
+    assert got.select("user_id", "rank", "file").exceptAll(want.select("user_id", "rank", "file")).count() == 0
