@@ -11,8 +11,9 @@ its k-th distance is below the radius its buckets cover. A query that is not yet
 seen k rows knows an upper bound D on its k-th distance; the next round searches exactly the band
 ``[s - D, s + D]``, at a bucket width from the ladder ``w * 4^level`` that makes the band about ten
 buckets wide, which proves it. A query that saw fewer than k rows (a sparse region) retries three
-buckets one or two levels wider. Each round is one join and one action; after the first rounds
-the pending queries and finished answers are checkpointed to the shared checkpoint folder.
+buckets two levels (sixteen times) wider. Each round is one join and one action; after the first rounds
+the pending queries and finished answers are checkpointed to the shared checkpoint folder. The answer
+is checkpointed once at the end and every cached intermediate is released.
 
 Hot values are trimmed before the join: of a group of identical vectors, no query ever needs more
 than its k (k + 1 when the query itself is excluded) smallest keys, so only those are joined.
@@ -98,12 +99,14 @@ def exact_knn(
         F.col(query_key).alias("_q"), F.col(query_vec).alias("_qv"), *groups,
         (F.col(query_k).cast("int") if query_k else F.lit(k)).alias("_k"),
     ).withColumn("_qs", F.col("_qv")[axis]).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [q]
     c = corpus.select(F.col(corpus_key).alias("_c"), F.col(corpus_vec).alias("_cv"), *groups)
     c = trim_duplicates(c, "_c", "_cv", k + (1 if exclude_self else 0), groups).withColumn("_cs", F.col("_cv")[axis])
     c = c.persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(c)
     lo, hi = float(lo), float(hi)
     span = hi - lo
-    width = span * 2.0 * (k + 1) / n if span > 0 else 1.0
+    width = span * 4.0 * (k + 1) / n if span > 0 else 1.0
     if width <= 0:
         width = 1.0
 
@@ -142,6 +145,7 @@ def exact_knn(
             .where(F.col("rank") <= F.col("_k"))
             .select("_q", *groups, "rank", "_c", "distance", "_dr")
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(top)
         covered = F.least(F.col("_qs") - F.col("_lo") * w, (F.col("_hi") + 1) * w - F.col("_qs"))
         covers_all = (F.col("_lo") * w <= F.lit(lo)) & ((F.col("_hi") + 1) * w > F.lit(hi))
         found = top.groupBy("_q", *groups).agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_kmax"),
@@ -154,15 +158,14 @@ def exact_knn(
             F.lit(0),
             F.ceil(F.log(4.0, F.greatest(new_bound / F.lit(4.0 * width), F.lit(1e-300)))).cast("int"),
         )
-        grow = F.when(n_found * 2 < F.col("_k"), 2).otherwise(1)
-        next_level = F.when(new_bound.isNotNull(), bound_level).otherwise(F.col("_lv") + grow).cast("int")
+        next_level = F.when(new_bound.isNotNull(), bound_level).otherwise(F.col("_lv") + 2).cast("int")
         status = ranged.join(found, ["_q", *groups], "left").select(
             "_q", *groups, "_qv", "_qs", "_k", ok.alias("_ok"), next_level.alias("_next"), new_bound.alias("_nbound"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(status)
         summary = status.where(~F.col("_ok")).groupBy("_next").count().collect()
         if not summary:
             done.append(top)
-            status.unpersist()
             break
         levels = sorted({int(r["_next"]) for r in summary})
         keep = status.where("_ok").select("_q", *groups)
@@ -173,25 +176,27 @@ def exact_knn(
         if round_no >= CACHED_ROUNDS:
             done.append(cut_lineage(finished))
             pending = cut_lineage(still)
-            status.unpersist()
-            top.unpersist()
         else:
             done.append(finished)
             pending = still
     else:
         raise RuntimeError("exact_knn did not converge")
-    c.unpersist()
 
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)
-    return result.select(
-        F.col("_q").alias(out_query),
-        *groups,
-        F.col("rank").cast("int").alias("rank"),
-        F.col("_c").alias(out_neighbor),
-        "distance",
+    answer = cut_lineage(
+        result.select(
+            F.col("_q").alias(out_query),
+            *groups,
+            F.col("rank").cast("int").alias("rank"),
+            F.col("_c").alias(out_neighbor),
+            "distance",
+        )
     )
+    for df in held:
+        df.unpersist()
+    return answer
 
 
 def _schema(queries, corpus, query_key, corpus_key, groups, out_query, out_neighbor):

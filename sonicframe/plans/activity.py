@@ -87,6 +87,7 @@ def recommend_from_taste(taste: DataFrame, played: DataFrame, vectors: DataFrame
         query_key="user_key", corpus_key="file", query_vec="taste", corpus_vec="scaled",
         out_query="user_key", out_neighbor="file", query_k="_ask",
     )
+    sized.unpersist()
     found = found.withColumn("user_id", F.col("user_key").cast("bigint")).drop("user_key")
     found = found.join(keyed.select("file", "track_id"), "file", "left")
     kept = found.join(played, ["user_id", "track_id"], "left_anti")
