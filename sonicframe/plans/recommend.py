@@ -60,12 +60,41 @@ def corpus_minmax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaling.fit_minmax(features.corpus_vectors(_docs(spark, tables_dir)), "vector")
 
 
+_STORED_INDEXES: dict[tuple, str] = {}
+
+
+def _store_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """Identity of the feature store as stored: every file's path, size and modification time."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, "feature_docs"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(path, True)
+    sig = []
+    while files.hasNext():
+        st = files.next()
+        sig.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (spark.sparkContext.applicationId, tables_dir, tuple(sorted(sig)))
+
+
 def serving_index(spark: SparkSession, tables_dir: str, location: str | None = None) -> index.TrackIndex:
-    """The stored index at ``location`` when present; otherwise build it, store it there and reload."""
-    if location and index.exists(spark, location):
-        return index.load(spark, location)
-    built = index.build(_docs(spark, tables_dir))
-    return index.store(built, location or scratch_location(spark, "recommendation_index"))
+    """The stored index to serve from.
+
+    With ``location``: the index stored there, built and stored first when absent. Without one:
+    the index this session already stored for the same feature store (same files, sizes and
+    modification times), or a newly built and stored one, so requests never refit the scaler.
+    """
+    if location:
+        if index.exists(spark, location):
+            return index.load(spark, location)
+        return index.store(index.build(_docs(spark, tables_dir)), location)
+    key = _store_signature(spark, tables_dir)
+    known = _STORED_INDEXES.get(key)
+    if known and index.exists(spark, known):
+        return index.load(spark, known)
+    target = scratch_location(spark, "recommendation_index")
+    stored = index.store(index.build(_docs(spark, tables_dir)), target)
+    _STORED_INDEXES[key] = target
+    return stored
 
 
 def recommendation_index_build(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

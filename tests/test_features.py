@@ -104,3 +104,21 @@ def test_sample_is_partition_independent(spark):
     b = [tuple(r) for r in index.sample_queries(df.coalesce(1), 11, 5).collect()]
     assert a == b and [r[1] for r in a] == [1, 2, 3, 4, 5]
     assert index.sample_queries(df, 3, 500).count() == 200
+
+
+def test_serving_index_is_reused_until_the_store_changes(spark, sf001, tmp_store):
+    import os
+    import shutil
+
+    from sonicframe.plans import recommend
+
+    folder = os.path.join(tmp_store, "tables")
+    os.makedirs(folder)
+    shutil.copy(os.path.join(sf001, "feature_docs.parquet"), os.path.join(folder, "feature_docs.parquet"))
+    first = recommend.serving_index(spark, folder)
+    again = recommend.serving_index(spark, folder)
+    assert first.vectors.inputFiles() == again.vectors.inputFiles()
+    os.utime(os.path.join(folder, "feature_docs.parquet"), (1, 1))
+    changed = recommend.serving_index(spark, folder)
+    assert changed.vectors.inputFiles() != first.vectors.inputFiles()
+    assert sorted(map(tuple, changed.vectors.collect())) == sorted(map(tuple, first.vectors.collect()))
