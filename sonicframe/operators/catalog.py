@@ -163,3 +163,31 @@ def resolve_paths(rows: DataFrame, files: DataFrame, name_col: str, root: str =
         .agg(F.min("relative_path").alias("relative_path"))
     )
     return rows.join(located, rows[name_col] == located["_name"], "inner").drop("_name")
+
+
+def feature_coverage(tracks: DataFrame, files: DataFrame, validated_docs: DataFrame,
+                     root: str = paths.DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """Per catalogue track id: whether an audio file and a (valid) feature document exist.
+
+    ``validated_docs`` holds ``file, valid`` per stored document. Files and documents map to ids by
+    numeric stem; both sides are reduced to one row per id (partial aggregates) before the joins.
+    Returns ``track_id, has_audio, has_features, has_valid_features, n_docs``.
+    """
+    ids = tracks.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+    audio = (
+        candidate_files(files, CATALOG_EXTENSIONS, root).select("track_id").where(F.col("track_id").isNotNull())
+        .distinct().withColumn("has_audio", F.lit(True))
+    )
+    docs = (
+        validated_docs.withColumn("track_id", paths.track_id_of_name("file")).where(F.col("track_id").isNotNull())
+        .groupBy("track_id").agg(F.count(F.lit(1)).alias("n_docs"), F.max("valid").alias("any_valid"))
+    )
+    joined = ids.join(audio, "track_id", "left").join(docs, "track_id", "left")
+    n = F.coalesce("n_docs", F.lit(0)).cast("bigint")
+    return joined.select(
+        "track_id",
+        F.coalesce("has_audio", F.lit(False)).alias("has_audio"),
+        (n > 0).alias("has_features"),
+        F.coalesce("any_valid", F.lit(False)).alias("has_valid_features"),
+        n.alias("n_docs"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sonicframe.functions import paths
-from sonicframe.operators import catalog
+from sonicframe.operators import catalog, features
 from sonicframe.session import scratch_location
 from sonicframe.sources import audio, tables
 
@@ -64,3 +64,11 @@ def artist_lookup(spark: SparkSession, tables_dir: str, probes: DataFrame) -> Da
 def audio_bulk_fetch(spark: SparkSession, tables_dir: str, requests: DataFrame, root: str = paths.DEFAULT_CORPUS_ROOT) -> DataFrame:
     """Bytes of the requested files (by relative path) in one job."""
     return audio.fetch_audio(tables.read_table(spark, tables_dir, "audio_files"), requests, root)
+
+
+def feature_coverage(spark: SparkSession, tables_dir: str, root: str = paths.DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """For every catalogue track: audio file present, feature documents present, one of them valid."""
+    tracks = tables.read_table(spark, tables_dir, "raw_tracks")
+    files = tables.read_table(spark, tables_dir, "audio_files")
+    judged = features.validate(tables.read_table(spark, tables_dir, "feature_docs")).select("file", "valid")
+    return catalog.feature_coverage(tracks, files, judged, root)
