@@ -80,12 +80,14 @@ def exact_knn(
     out_query: str = "file",
     out_neighbor: str = "neighbor",
     query_k: str | None = None,
+    max_k: int | None = None,
 ) -> DataFrame:
     """The k nearest corpus rows of every query: ``out_query, *group_cols, rank, out_neighbor, distance``.
 
     ``group_cols`` restrict neighbours to corpus rows with equal group values (used for hash buckets).
     With ``exclude_self`` a corpus row whose key equals the query key is skipped. ``query_k`` names
-    a column of per-query neighbour counts (``k`` is then their maximum). Queries with fewer
+    a column of per-query neighbour counts, at most ``max_k``; the band is still sized for ``k``, so
+    a few queries asking for many neighbours widen only their own search. Queries with fewer
     possible neighbours than asked get all of them.
     """
     if k <= 0:
@@ -101,7 +103,8 @@ def exact_knn(
     ).withColumn("_qs", F.col("_qv")[axis]).persist(StorageLevel.MEMORY_AND_DISK)
     held = [q]
     c = corpus.select(F.col(corpus_key).alias("_c"), F.col(corpus_vec).alias("_cv"), *groups)
-    c = trim_duplicates(c, "_c", "_cv", k + (1 if exclude_self else 0), groups).withColumn("_cs", F.col("_cv")[axis])
+    keep = max(k, max_k or k) + (1 if exclude_self else 0)
+    c = trim_duplicates(c, "_c", "_cv", keep, groups).withColumn("_cs", F.col("_cv")[axis])
     c = c.persist(StorageLevel.MEMORY_AND_DISK)
     held.append(c)
     lo, hi = float(lo), float(hi)

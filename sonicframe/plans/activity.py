@@ -83,9 +83,9 @@ def recommend_from_taste(taste: DataFrame, played: DataFrame, vectors: DataFrame
     if widest is None:
         return taste.sparkSession.createDataFrame([], "user_id bigint, rank int, file string, track_id bigint, distance double")
     found = neighbors.exact_knn(
-        sized.withColumn("user_key", F.col("user_id").cast("string")), keyed, int(widest),
+        sized.withColumn("user_key", F.col("user_id").cast("string")), keyed, k,
         query_key="user_key", corpus_key="file", query_vec="taste", corpus_vec="scaled",
-        out_query="user_key", out_neighbor="file", query_k="_ask",
+        out_query="user_key", out_neighbor="file", query_k="_ask", max_k=int(widest),
     )
     sized.unpersist()
     found = found.withColumn("user_id", F.col("user_key").cast("bigint")).drop("user_key")

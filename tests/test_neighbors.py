@@ -120,3 +120,19 @@ def test_lsh_requests_rank_only_bucket_sharing_files(spark, sf001, tmp_store):
         have = [r["file"] for r in sorted((r for r in got if r["query_file"] == q), key=lambda r: r["rank"])]
         ranks = [r["rank"] for r in sorted((r for r in got if r["query_file"] == q), key=lambda r: r["rank"])]
         assert have == [want[i - 1] for i in ranks]
+
+
+def test_per_query_k_matches_brute_force(spark):
+    rng = random.Random(11)
+    corpus = [(f"{i:04d}", [rng.random()]) for i in range(200)] + [(f"dup{i}", [0.5]) for i in range(30)]
+    asks = {f"{i:04d}": (5 if i % 9 else 60) for i in range(0, 200, 7)}
+    queries = [(f, v, asks[f]) for f, v in corpus if f in asks]
+    q = spark.createDataFrame(queries, "file string, vector array<double>, want int")
+    c = spark.createDataFrame(corpus, "file string, vector array<double>")
+    rows = neighbors.exact_knn(q, c, 5, query_k="want", max_k=60).collect()
+    got = {}
+    for r in sorted(rows, key=lambda r: (r["file"], r["rank"])):
+        got.setdefault(r["file"], []).append((r["neighbor"], r["distance"]))
+    for f, v, want in queries:
+        expected = brute([(f, v)], corpus, want)[f]
+        assert [n for n, _ in got[f]] == [n for n, _ in expected]
