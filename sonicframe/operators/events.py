@@ -14,7 +14,7 @@ from sonicframe.operators.ranking import global_rank
 EVENT_TYPES = ("play", "complete", "skip", "pause", "like", "seek")
 PLAY_TYPES = ("play", "complete")
 # Device clocks reading earlier than this are wrong.
-CLOCK_FLOOR = "2000-01-01 00:00:00"
+CLOCK_FLOOR = "2000-01-01T00:00:00Z"
 CLEAN_COLUMNS = (
     "event_id", "ts", "received_at", "user_id", "session_id", "track_id", "event_type", "ms_played",
     "device", "country", "clock_error", "in_catalog",

@@ -19,7 +19,7 @@ from sonicframe.plans import recommend
 from sonicframe.session import scratch_location
 from sonicframe.sources import tables
 
-SPLIT = "2026-05-18 00:00:00"
+SPLIT = "2026-05-18T00:00:00Z"
 
 
 def clean_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
