@@ -224,11 +224,17 @@ def feature_pca(spark: SparkSession, tables_dir: str, k: int = 3, out: str | Non
     """Leading principal components of the standardized profiles; components and variances are stored."""
     location = out or scratch_location(spark, "feature_pca")
     z = feature_standardize(spark, tables_dir, os.path.join(location, "standardize"))
-    comps, variances = scaling.principal_components(scaling.covariance(z, "z"), k)
-    rows = [(i, [float(v) for v in comp], float(var)) for i, (comp, var) in enumerate(zip(comps, variances))]
-    spark.createDataFrame(rows, "component int, u array<double>, variance double").write.mode("overwrite").parquet(
-        os.path.join(location, "components")
-    )
+    cov = scaling.covariance(z, "z").persist()
+    comps, variances = scaling.principal_components(cov, k)
+    total = cov.where(F.col("i") == F.col("j")).agg(F.sum("cov")).first()[0] or 0.0
+    cov.unpersist()
+    rows = [
+        (i, [float(v) for v in comp], float(var), float(var) / total if total > 0 else None)
+        for i, (comp, var) in enumerate(zip(comps, variances))
+    ]
+    spark.createDataFrame(rows, "component int, u array<double>, variance double, explained_ratio double").write.mode(
+        "overwrite"
+    ).parquet(os.path.join(location, "components"))
     return z.select("file", scaling.project("z", comps).alias("pc"))
 
 

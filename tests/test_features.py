@@ -122,3 +122,24 @@ def test_serving_index_is_reused_until_the_store_changes(spark, sf001, tmp_store
     changed = recommend.serving_index(spark, folder)
     assert changed.vectors.inputFiles() != first.vectors.inputFiles()
     assert sorted(map(tuple, changed.vectors.collect())) == sorted(map(tuple, first.vectors.collect()))
+
+
+def test_pca_components_laws(spark, sf001, tmp_store):
+    import os
+
+    import numpy as np
+
+    from sonicframe.plans import recommend
+
+    pcs = recommend.feature_pca(spark, sf001, 3, out=tmp_store).collect()
+    comps = spark.read.parquet(os.path.join(tmp_store, "components")).orderBy("component").collect()
+    x = np.array([r["pc"] for r in pcs])
+    var = x.var(axis=0, ddof=1)
+    assert np.allclose(var, [c["variance"] for c in comps], rtol=1e-6)
+    assert list(var) == sorted(var, reverse=True)
+    corr = np.corrcoef(x.T)
+    assert np.allclose(corr - np.diag(np.diag(corr)), 0, atol=1e-6)
+    for c in comps:
+        u = np.array(c["u"])
+        assert abs(np.linalg.norm(u) - 1) < 1e-9 and u[np.argmax(np.abs(u))] > 0
+    assert sum(c["explained_ratio"] for c in comps) <= 1 + 1e-9
