@@ -135,3 +135,31 @@ def test_activity_stream_equals_batch_across_batches(spark, sf001, tmp_store):
     want = activity.activity_recommendations(spark, sf001, 5)
     assert got.count() == want.count()
     assert got.select("user_id", "rank", "file").exceptAll(want.select("user_id", "rank", "file")).count() == 0
+
+
+def test_folder_publisher_paces_and_round_trips(spark, tmp_store):
+    src = os.path.join(tmp_store, "corpus", "000")
+    os.makedirs(src)
+    blobs = {f"{i:06d}.mp3": bytes((i * 7 + j) % 256 for j in range(300 + i)) for i in range(5)}
+    for name, blob in blobs.items():
+        with open(os.path.join(src, name), "wb") as fh:
+            fh.write(blob)
+    with open(os.path.join(src, "notes.txt"), "wb") as fh:
+        fh.write(b"not published")
+    sink = os.path.join(tmp_store, "sink")
+    streams.publish_audio_folder(spark, os.path.join(tmp_store, "corpus"), sink, os.path.join(tmp_store, "ck"),
+                                 files_per_trigger=2)
+    sent = streams.runtime.read_batches(spark, sink, "messages", "value string")
+    assert sent.select("batch_id").distinct().count() == 3
+    topic = sent.select(F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
+                        F.current_timestamp().alias("timestamp"), F.encode("value", "UTF-8").alias("value"))
+    back = {r["file_name"]: bytes(r["content"]) for r in messages.parse_audio_messages(topic).collect()}
+    assert back == blobs
+
+
+def test_dedup_stream_is_split_independent(spark, sf001, tmp_store):
+    split_dir = _split_table(spark, sf001, "feature_messages", 3, "timestamp")
+    got = streams.feature_stream_dedup(spark, split_dir, os.path.join(tmp_store, "many"), 1,
+                                       messages_file="feature_messages-*.parquet")
+    whole = streams.feature_stream_dedup(spark, sf001, os.path.join(tmp_store, "one"))
+    assert got.count() == whole.count() and got.exceptAll(whole).count() == 0
