@@ -23,7 +23,16 @@ from sonicframe import schemas
 NEVER_IN_TEXT = "\u0000"
 
 
+def header_schema(spark: SparkSession, path: str) -> T.StructType:
+    """All-text schema from the header line of the first CSV file under ``path`` (no type inference)."""
+    first = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).schema
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in first.fields])
+
+
 def read_csv(spark: SparkSession, path: str, schema=schemas.RAW_TRACKS) -> DataFrame:
+    """Read a headed CSV export with ``schema``; ``schema=None`` reads every column as text."""
+    if schema is None:
+        schema = header_schema(spark, path)
     return (
         spark.read.schema(schema)
         .option("header", True)

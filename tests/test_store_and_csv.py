@@ -44,3 +44,12 @@ def test_csv_round_trip_keeps_text(spark, tmp_store):
     back = metadata.ingest_csv(spark, path, os.path.join(tmp_store, "pq"), expected_records=2)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
     assert back.where(F.col("track_title") == "").count() == 1
+
+
+def test_csv_without_schema_reads_text(spark, tmp_store):
+    path = os.path.join(tmp_store, "genres")
+    os.makedirs(path)
+    with open(os.path.join(path, "genres.csv"), "w", encoding="utf-8") as fh:
+        fh.write('genre_id,title,parent\n1,"Rock, loud",0\n2,,1\n')
+    rows = metadata.read_csv(spark, path, schema=None).collect()
+    assert [tuple(r) for r in rows] == [("1", "Rock, loud", "0"), ("2", None, "1")]
