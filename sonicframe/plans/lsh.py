@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sonicframe.functions import paths
 from sonicframe.operators import index as index_ops
 from sonicframe.operators import catalog, lsh, neighbors
+from sonicframe.plans import recommend
 from sonicframe.session import path_exists, scratch_location
 from sonicframe.sources import tables
 
@@ -53,15 +54,46 @@ def load_hash_index(spark: SparkSession, location: str):
     return idx, proj, float(bucket_length), buckets
 
 
+_STORED_HASH_INDEXES: dict[tuple, str] = {}
+
+
+def _hash_key(spark: SparkSession, tables_dir: str, bucket_length: float, num_tables: int, seed: int) -> tuple:
+    return (recommend.store_signature(spark, tables_dir), float(bucket_length), int(num_tables), int(seed))
+
+
 def lsh_bucket_hashes(spark: SparkSession, tables_dir: str, location: str | None = None,
                       bucket_length: float = BUCKET_LENGTH, num_tables: int = NUM_TABLES,
                       seed: int = PROJECTION_SEED) -> DataFrame:
-    """Hash every scaled track vector into buckets and store the index; returns the reloaded buckets."""
+    """Hash every scaled track vector into buckets and store the index; returns the reloaded buckets.
+
+    The stored index is remembered for this session and feature store, so later approximate
+    queries with the same settings serve from it.
+    """
     location = location or scratch_location(spark, "lsh_index")
     fit_hash_index(spark, tables_dir, location, bucket_length, num_tables, seed)
+    _STORED_HASH_INDEXES[_hash_key(spark, tables_dir, bucket_length, num_tables, seed)] = location
     return load_hash_index(spark, location)[3]
 
 
+def stored_hash_index(spark: SparkSession, tables_dir: str, location: str | None = None,
+                      bucket_length: float = BUCKET_LENGTH, num_tables: int = NUM_TABLES,
+                      seed: int = PROJECTION_SEED) -> str:
+    """Folder of a stored hash index: ``location`` (fitted there when absent), this session's index
+    for the same feature store and settings, or a newly fitted one."""
+    if location:
+        if not path_exists(spark, os.path.join(location, "projections")):
+            fit_hash_index(spark, tables_dir, location, bucket_length, num_tables, seed)
+        return location
+    key = _hash_key(spark, tables_dir, bucket_length, num_tables, seed)
+    known = _STORED_HASH_INDEXES.get(key)
+    if known and path_exists(spark, os.path.join(known, "projections")):
+        return known
+    target = scratch_location(spark, "lsh_index")
+    fit_hash_index(spark, tables_dir, target, bucket_length, num_tables, seed)
+    _STORED_HASH_INDEXES[key] = target
+    return target
+
+
 def song_recommendation_lsh(spark: SparkSession, tables_dir: str, seed: int = 42, k: int = 5,
                             location: str | None = None, root: str = paths.DEFAULT_CORPUS_ROOT) -> DataFrame:
     """Approximate answer for a reproducibly random query track: nearest files sharing a bucket.
@@ -90,9 +122,7 @@ def song_recommendation_lsh(spark: SparkSession, tables_dir: str, seed: int = 42
 def lsh_candidate_knn(spark: SparkSession, tables_dir: str, k: int = 5, location: str | None = None,
                       out: str | None = None) -> DataFrame:
     """Approximate k nearest files of every file among files sharing a bucket; written as a table."""
-    if location is None or not path_exists(spark, os.path.join(location, "projections")):
-        location = location or scratch_location(spark, "lsh_index")
-        fit_hash_index(spark, tables_dir, location)
+    location = stored_hash_index(spark, tables_dir, location)
     idx, proj, bucket_length, buckets = load_hash_index(spark, location)
     nbrs = lsh.candidate_knn(idx.vectors, buckets, k)
     counts = lsh.candidate_counts(idx.vectors, proj, bucket_length)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from sonicframe.functions import paths
 from sonicframe.operators import catalog, features, index, neighbors, scaling
 from sonicframe.operators import lsh as lsh_ops
-from sonicframe.plans import lsh as lsh_plans
-from sonicframe.session import path_exists, scratch_location
+from sonicframe.session import scratch_location
 from sonicframe.sources import tables
 
 K = 5
@@ -63,7 +62,7 @@ def corpus_minmax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 _STORED_INDEXES: dict[tuple, str] = {}
 
 
-def _store_signature(spark: SparkSession, tables_dir: str) -> tuple:
+def store_signature(spark: SparkSession, tables_dir: str) -> tuple:
     """Identity of the feature store as stored: every file's path, size and modification time."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, "feature_docs"))
@@ -87,7 +86,7 @@ def serving_index(spark: SparkSession, tables_dir: str, location: str | None = N
         if index.exists(spark, location):
             return index.load(spark, location)
         return index.store(index.build(_docs(spark, tables_dir)), location)
-    key = _store_signature(spark, tables_dir)
+    key = store_signature(spark, tables_dir)
     known = _STORED_INDEXES.get(key)
     if known and index.exists(spark, known):
         return index.load(spark, known)
@@ -257,9 +256,9 @@ def recommend(spark: SparkSession, tables_dir: str, requests: DataFrame, k: int
         return recommend_for_requests(serving_index(spark, tables_dir, location), files, requests, k, root)
     if method != "lsh":
         raise ValueError("method must be 'exact' or 'lsh'")
-    location = location or scratch_location(spark, "lsh_index")
-    if not path_exists(spark, os.path.join(location, "projections")):
-        lsh_plans.fit_hash_index(spark, tables_dir, location)
+    from sonicframe.plans import lsh as lsh_plans
+
+    location = lsh_plans.stored_hash_index(spark, tables_dir, location)
     idx, proj, bucket_length, buckets = lsh_plans.load_hash_index(spark, location)
     asked = (
         requests.select("audio_path").where(F.col("audio_path").isNotNull()).distinct()
