@@ -17,7 +17,7 @@ N_MFCC = 20
 VALIDATION_REASONS = ("bad_row_count", "bad_value", "empty", "null_matrix", "ragged")
 
 
-def _judge(docs: DataFrame, keep=()) -> DataFrame:
+def _assess(docs: DataFrame, keep=()) -> DataFrame:
     """Validation flags of every document, keeping the extra columns ``keep``."""
     m, s, z = (F.col(c) for c in MATRICES)
     null_matrix = F.lit(False)
@@ -62,19 +62,19 @@ def _judge(docs: DataFrame, keep=()) -> DataFrame:
 
 
 def validate(docs: DataFrame) -> DataFrame:
-    """Judge every document's shape and values: ``_id, file, valid, n_frames, reasons``.
+    """Check every document's shape and values: ``_id, file, valid, n_frames, reasons``.
 
     Reasons (alphabetical): bad_row_count (mfcc not 20 rows, centroid or ZCR not 1, counting
     non-null rows of non-null matrices), bad_value (a null, NaN or out-of-[0, 1] element), empty
     (rows exist and all have length 0), null_matrix (a matrix or a row of one is null), ragged
     (non-null rows differ in length). A narrow projection: no shuffle.
     """
-    return _judge(docs)
+    return _assess(docs)
 
 
 def validate_keeping_documents(docs: DataFrame) -> DataFrame:
     """``validate`` plus the three matrices, for jobs that route documents to clean and quarantine tables."""
-    return _judge(docs, keep=MATRICES)
+    return _assess(docs, keep=MATRICES)
 
 
 def version_key(docs: DataFrame) -> Column:
@@ -135,6 +135,6 @@ def coefficient_profiles(docs: DataFrame) -> DataFrame:
     """
     rows = F.concat(F.col("mfcc"), F.col("spectral_centroid"), F.col("zero_crossing_rate"))
     profile = F.transform(rows, lambda r: arrays.array_mean(r))
-    judged = _judge(docs.withColumn("profile", profile), keep=("profile",)).where("valid")
-    first = judged.groupBy("file").agg(F.min_by(F.struct("_id", "n_frames", "profile"), F.col("_id")).alias("d"))
+    assessed = _assess(docs.withColumn("profile", profile), keep=("profile",)).where("valid")
+    first = assessed.groupBy("file").agg(F.min_by(F.struct("_id", "n_frames", "profile"), F.col("_id")).alias("d"))
     return first.select("file", "d._id", "d.n_frames", "d.profile")

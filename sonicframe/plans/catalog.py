@@ -70,5 +70,5 @@ def feature_coverage(spark: SparkSession, tables_dir: str, root: str = paths.DEF
     """For every catalogue track: audio file present, feature documents present, one of them valid."""
     tracks = tables.read_table(spark, tables_dir, "raw_tracks")
     files = tables.read_table(spark, tables_dir, "audio_files")
-    judged = features.validate(tables.read_table(spark, tables_dir, "feature_docs")).select("file", "valid")
-    return catalog.feature_coverage(tracks, files, judged, root)
+    checked = features.validate(tables.read_table(spark, tables_dir, "feature_docs")).select("file", "valid")
+    return catalog.feature_coverage(tracks, files, checked, root)

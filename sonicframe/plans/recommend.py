@@ -26,11 +26,11 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_doc_validation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Judge every stored document; valid ones go to a clean table, the rest to a quarantine table."""
-    judged = features.validate_keeping_documents(_docs(spark, tables_dir))
+    """Check every stored document; valid ones go to a clean table, the rest to a quarantine table."""
+    checked = features.validate_keeping_documents(_docs(spark, tables_dir))
     location = out or scratch_location(spark, "feature_doc_validation")
-    tables.write_table(judged.where("valid").drop("valid", "reasons"), os.path.join(location, "clean"))
-    tables.write_table(judged.where(~F.col("valid")), os.path.join(location, "quarantine"))
+    tables.write_table(checked.where("valid").drop("valid", "reasons"), os.path.join(location, "clean"))
+    tables.write_table(checked.where(~F.col("valid")), os.path.join(location, "quarantine"))
     clean = spark.read.parquet(os.path.join(location, "clean")).select(
         "_id", "file", F.lit(True).alias("valid"), "n_frames", F.array().cast("array<string>").alias("reasons")
     )

@@ -17,6 +17,7 @@ def ev(i, user, track, kind, ms=1000, ts=T0, recv=None):
 
 
 def test_clean_events_rules(spark):
+    # Listening events made up for the test, with re-deliveries, odd types and broken clocks.
     rows = [ev(1, 1, 2, "play"), ev(1, 1, 2, "play", recv=T0 + dt.timedelta(hours=3)),
             ev(2, 1, 2, " Complete ", ms=-1), ev(3, 1, None, "PLAY"), ev(4, 1, 2, "dance"),
             ev(5, 2, 99, "like", ms=None, ts=dt.datetime(1970, 1, 1)),

@@ -38,6 +38,7 @@ def test_listing_filters_extensions_case_sensitively(spark):
 
 
 def test_catalog_first_row_and_drops(spark):
+    # File names and metadata made up for the test.
     files = _files(spark, ["000/000002.mp3", "000/000002.wav", "intro.mp3", "000/000005.mp3", "000/000007.mp3"])
     tracks = spark.createDataFrame(
         [(2, "b title", "x", "y"), (2, "a title", "z", "w"), (2, None, "a", "a"), (7, None, "q", "r")], TRACKS
@@ -53,6 +54,7 @@ def test_catalog_first_row_and_drops(spark):
 
 
 def test_artist_lookup_case_rules(spark):
+    # Artist names and probes made up for the test, with special case-mapping letters.
     artists = spark.createDataFrame(
         [("Lucky Dragons",), ("Lucky Dragons",), ("İstanbul",), ("Shalo",), (None,)], "artist_name string"
     )

@@ -23,6 +23,7 @@ def topic_rows(values):
 
 
 def test_feature_message_errors(spark):
+    # Message payloads made up for the test, including deliberately broken bytes and JSON.
     values = [b'{"features": [0.5], "file": "a.mp3"}', b'\xff\xfe{"features": [1], "file": "x"}', b'{"features": [0.5',
               b'[1, 2]', b'{"features": [0.5]}', b'{"features": [0.5], "file": null}', b'{"features": [0.5], "file": 7}',
               b'{"features": [], "file": "x"}', b'{"features": ["0.5"], "file": "x"}', b'{"features": null, "file": "x"}',
@@ -36,6 +37,7 @@ def test_feature_message_errors(spark):
 
 
 def test_audio_message_errors(spark):
+    # Message payloads made up for the test, including deliberately broken bytes and JSON.
     values = [b'{"file_name": "a.mp3", "audio_data": "\\u0000\\u00ff"}', b'\x80', b'{"file_name": null, "audio_data": ""}',
               b'{"file_name": "b.mp3"}', '{"file_name": "c.mp3", "audio_data": "Ā"}'.encode(), b'{"file_name": "e.mp3", "audio_data": ""}']
     df = spark.createDataFrame(topic_rows(values), TOPIC)
