@@ -107,6 +107,11 @@ def exact_knn(
     c = trim_duplicates(c, "_c", "_cv", keep, groups).withColumn("_cs", F.col("_cv")[axis])
     c = c.persist(StorageLevel.MEMORY_AND_DISK)
     held.append(c)
+    # A query that has seen every corpus row of its group is exact whatever the distances.
+    sizes = None
+    if groups and not exclude_self:
+        sizes = c.groupBy(*groups).agg(F.count(F.lit(1)).alias("_gn")).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(sizes)
     lo, hi = float(lo), float(hi)
     span = hi - lo
     width = span * 4.0 * (k + 1) / n if span > 0 else 1.0
@@ -155,6 +160,8 @@ def exact_knn(
                                                F.max("_dr").alias("_kth"))
         n_found = F.coalesce(F.col("_n"), F.lit(0))
         ok = covers_all | ((n_found >= F.col("_k")) & (F.col("_kth") + F.lit(PROOF_SLACK) < covered))
+        if sizes is not None:
+            ok = ok | (n_found >= F.coalesce(F.col("_gn"), F.lit(0)))
         new_bound = F.when(n_found >= F.col("_k"), F.col("_kmax") + F.lit(PROOF_SLACK))
         # Level whose bucket width makes the bounded band about ten buckets wide.
         bound_level = F.greatest(
@@ -162,7 +169,10 @@ def exact_knn(
             F.ceil(F.log(4.0, F.greatest(new_bound / F.lit(4.0 * width), F.lit(1e-300)))).cast("int"),
         )
         next_level = F.when(new_bound.isNotNull(), bound_level).otherwise(F.col("_lv") + 2).cast("int")
-        status = ranged.join(found, ["_q", *groups], "left").select(
+        seen = ranged.join(found, ["_q", *groups], "left")
+        if sizes is not None:
+            seen = seen.join(sizes, groups, "left")
+        status = seen.select(
             "_q", *groups, "_qv", "_qs", "_k", ok.alias("_ok"), next_level.alias("_next"), new_bound.alias("_nbound"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         held.append(status)

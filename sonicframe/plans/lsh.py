@@ -140,7 +140,8 @@ def lsh_tuning(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = PRO
     """Score bucket lengths and table counts by recall against exact neighbours and by candidate cost.
 
     All settings are answered by one plan: buckets for every bucket length and all ten stored
-    projections, per-bucket exact top-k, then a union over the first T tables for each T.
+    projections, per-bucket exact top-k, then a union over the first T tables for each T. Recall is
+    total hits over (files x k) as one integer ratio, so equal settings tie exactly.
     """
     location = location or scratch_location(spark, "lsh_tuning_index")
     fit_hash_index(spark, tables_dir, location, TUNING_BUCKET_LENGTHS[0], max(TUNING_TABLES), seed)
@@ -176,7 +177,7 @@ def lsh_tuning(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = PRO
         F.count(F.lit(1)).alias("n"), F.count("hit").alias("hits")
     )
     per_setting = scored.groupBy("bucket_length", "num_tables").agg(
-        (F.sum(F.col("hits") / F.lit(float(n_exact)))).alias("recall_sum"),
+        F.sum("hits").alias("hit_total"),
         F.sum(F.when(F.col("n") < k, 1).otherwise(0)).alias("short_results"),
     )
 
@@ -190,7 +191,7 @@ def lsh_tuning(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = PRO
     result = counts.join(per_setting, ["bucket_length", "num_tables"], "left").select(
         "bucket_length",
         F.col("num_tables").cast("int"),
-        (F.coalesce("recall_sum", F.lit(0.0)) / F.lit(float(max(n_files, 1)))).alias("recall_at_k"),
+        (F.coalesce("hit_total", F.lit(0)) / F.lit(float(max(n_exact * n_files, 1)))).alias("recall_at_k"),
         "mean_candidates",
         F.coalesce("short_results", F.lit(0)).cast("bigint").alias("short_results"),
     )

@@ -40,7 +40,7 @@ hits AS (
   SELECT a.bucket_length, a.num_tables, a.file, count(*) AS n, count(ex.neighbor) AS h
   FROM approx a LEFT JOIN ex ON ex.file = a.file AND ex.neighbor = a.neighbor GROUP BY ALL
 ), per AS (
-  SELECT bucket_length, num_tables, sum(h / least(5, total.n)) / total.n AS recall_at_k,
+  SELECT bucket_length, num_tables, sum(h) / (least(5, total.n) * total.n) AS recall_at_k,
          sum(CASE WHEN hits.n < 5 THEN 1 ELSE 0 END) AS short_results
   FROM hits, total GROUP BY bucket_length, num_tables, total.n
 ), mc AS (SELECT bucket_length, num_tables, avg(candidates) AS mean_candidates FROM cand GROUP BY ALL),
