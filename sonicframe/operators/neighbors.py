@@ -35,6 +35,8 @@ ROUND_DECIMALS = 9
 # rounding step's half-width, so rounding cannot reorder a covered and an uncovered row.
 PROOF_SLACK = 1e-9
 MAX_ROUNDS = 40
+# Corpus rows per bucket above which a bucket is split over several salts.
+SALT_ROWS = 50_000
 # Rounds whose pending set stays cached; later rounds checkpoint, so lineage never grows long.
 CACHED_ROUNDS = 2
 MAX_DIM = 65536
@@ -81,6 +83,7 @@ def exact_knn(
     out_neighbor: str = "neighbor",
     query_k: str | None = None,
     max_k: int | None = None,
+    salt_rows: int = SALT_ROWS,
 ) -> DataFrame:
     """The k nearest corpus rows of every query: ``out_query, *group_cols, rank, out_neighbor, distance``.
 
@@ -88,7 +91,9 @@ def exact_knn(
     With ``exclude_self`` a corpus row whose key equals the query key is skipped. ``query_k`` names
     a column of per-query neighbour counts, at most ``max_k``; the band is still sized for ``k``, so
     a few queries asking for many neighbours widen only their own search. Queries with fewer
-    possible neighbours than asked get all of them.
+    possible neighbours than asked get all of them. A bucket holding more than ``salt_rows``
+    corpus rows (a dense cluster, or a band covering everything) is split over several salts with
+    its queries replicated to each, so no single task joins the whole bucket.
     """
     if k <= 0:
         raise ValueError("k must be positive")
@@ -139,7 +144,11 @@ def exact_knn(
         cx = c.withColumn("_lv", F.explode(F.array(*[F.lit(v) for v in levels]))).withColumn(
             "_nb", bucket(F.col("_cs"), F.col("_lv"))
         )
-        pairs = qx.join(cx, groups + ["_lv", "_nb"], "inner")
+        if n > salt_rows:
+            qx, cx = _salt_hot_buckets(qx, cx, groups + ["_lv", "_nb"], salt_rows)
+        else:
+            qx, cx = qx.withColumn("_salt", F.lit(0)), cx.withColumn("_salt", F.lit(0))
+        pairs = qx.join(cx, groups + ["_lv", "_nb", "_salt"], "inner")
         if exclude_self:
             pairs = pairs.where(F.col("_q") != F.col("_c"))
         pairs = (
@@ -212,6 +221,25 @@ def exact_knn(
     return answer
 
 
+def _salt_hot_buckets(qx: DataFrame, cx: DataFrame, keys: list[str], salt_rows: int):
+    """Give every row a ``_salt``: 0 in ordinary buckets; in a bucket over ``salt_rows`` corpus rows,
+    corpus rows spread over ``ceil(rows / salt_rows)`` salts by key hash and queries replicated to all.
+
+    The hot-bucket list is at most (corpus rows / salt_rows) rows, checked before it is joined.
+    """
+    sizes = cx.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > salt_rows).select(
+        *keys, F.ceil(F.col("_size") / F.lit(float(salt_rows))).cast("int").alias("_salts")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    if hot.isEmpty():
+        hot.unpersist()
+        return qx.withColumn("_salt", F.lit(0)), cx.withColumn("_salt", F.lit(0))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    cx = cx.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64("_c"), salts).cast("int")).drop("_salts")
+    qx = qx.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return qx, cx
+
+
 def _schema(queries, corpus, query_key, corpus_key, groups, out_query, out_neighbor):
     fields = [T.StructField(out_query, queries.schema[query_key].dataType)]
     fields += [queries.schema[g] for g in groups]

@@ -136,3 +136,15 @@ def test_per_query_k_matches_brute_force(spark):
     for f, v, want in queries:
         expected = brute([(f, v)], corpus, want)[f]
         assert [n for n, _ in got[f]] == [n for n, _ in expected]
+
+
+def test_hot_buckets_are_salted_without_changing_answers(spark):
+    rng = random.Random(4)
+    corpus = [(f"c{i:04d}", [0.5 + rng.random() * 1e-4]) for i in range(150)]
+    corpus += [(f"s{i:04d}", [rng.random() * 10]) for i in range(40)]
+    df = spark.createDataFrame(corpus, "file string, vector array<double>")
+    rows = neighbors.exact_knn(df, df, 5, salt_rows=7).collect()
+    got = {}
+    for r in sorted(rows, key=lambda r: (r["file"], r["rank"])):
+        got.setdefault(r["file"], []).append((r["neighbor"], r["distance"]))
+    same(got, brute(corpus, corpus, 5))
