@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe import schemas
@@ -76,8 +76,10 @@ def new_documents(store: DataFrame, batch: DataFrame) -> DataFrame:
     """
     held = store.select("file").distinct()
     fresh = batch.join(held, "file", "left_anti")
-    first = Window.partitionBy("file").orderBy("relative_path")
-    one = fresh.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+    # The smallest relative path per file is a partial aggregate, so a name repeated in many
+    # folders never gathers its documents in one task.
+    first = fresh.groupBy("file").agg(F.min("relative_path").alias("relative_path"))
+    one = fresh.join(first, ["file", "relative_path"], "left_semi")
     id1 = F.substring(F.sha2(F.concat(F.lit(ID_PREFIX + ":1:"), F.col("file")), 256), 1, 24)
     id2 = F.substring(F.sha2(F.concat(F.lit(ID_PREFIX + ":2:"), F.col("file")), 256), 1, 24)
     stored_ids = store.select(F.col("_id").alias("_taken"))
