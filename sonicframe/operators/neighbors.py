@@ -157,8 +157,11 @@ def exact_knn(
             .withColumn("_dr", F.round("distance", ROUND_DECIMALS))
         )
         order = Window.partitionBy("_q", *groups).orderBy("_dr", "_c")
+        # The literal bound lets Spark cut each query's candidates before the shuffle (window group
+        # limit); the per-query bound then applies exactly.
         top = (
             pairs.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= F.lit(max(k, max_k or k)))
             .where(F.col("rank") <= F.col("_k"))
             .select("_q", *groups, "rank", "_c", "distance", "_dr")
         ).persist(StorageLevel.MEMORY_AND_DISK)
