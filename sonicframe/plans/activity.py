@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -166,21 +167,33 @@ TUNING_REG = (0.01, 0.1, 1.0)
 TUNING_ALPHA = (1.0, 10.0, 40.0)
 
 
-def als_tuning(spark: SparkSession, tables_dir: str, split: str = SPLIT, out: str | None = None) -> DataFrame:
-    """Grid over factors, regularization and confidence weight scored by NDCG@10 after ``split``."""
+def als_tuning(spark: SparkSession, tables_dir: str, split: str = SPLIT, out: str | None = None,
+               parallelism: int = 4) -> DataFrame:
+    """Grid over factors, regularization and confidence weight scored by NDCG@10 after ``split``.
+
+    The training interactions and the relevant tracks are written once; up to ``parallelism``
+    settings are fitted and scored at the same time as concurrent Spark jobs, as MLlib's tuners do.
+    """
     clean = clean_event_table(spark, tables_dir)
     train = evaluation.training_events(clean, split)
     obs = tables.persist_and_reload(
         collaborative.observations(events.interactions(train)), scratch_location(spark, "als_training")
     )
-    relevant = evaluation.relevant_tracks(clean, split)
-    rows = []
-    for factors, reg, alpha in itertools.product(TUNING_FACTORS, TUNING_REG, TUNING_ALPHA):
+    relevant = tables.persist_and_reload(
+        evaluation.relevant_tracks(clean, split), scratch_location(spark, "als_relevant")
+    )
+
+    def score(setting):
+        factors, reg, alpha = setting
         model = collaborative.fit(obs, factors, reg, alpha)
         recs = collaborative.recommend_unplayed(model, obs, 10)
         scores = evaluation.evaluate(recs, relevant, cutoffs=(10,)).first()
         ndcg = float(scores["ndcg"]) if scores and scores["ndcg"] is not None else 0.0
-        rows.append((factors, float(reg), float(alpha), ndcg))
+        return factors, float(reg), float(alpha), ndcg
+
+    grid = list(itertools.product(TUNING_FACTORS, TUNING_REG, TUNING_ALPHA))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(score, grid))
     df = spark.createDataFrame(rows, "factors int, reg double, alpha double, ndcg_at_10 double")
     pick = Window.orderBy(F.col("ndcg_at_10").desc(), "factors", F.col("reg").desc(), "alpha")
     result = df.withColumn("chosen", F.row_number().over(pick) == 1)
