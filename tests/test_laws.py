@@ -75,3 +75,28 @@ def test_taste_values_and_played_exclusion(spark, sf001):
     clean = activity.clean_event_table(spark, sf001)
     played = clean.where(F.col("event_type").isin("play", "complete")).select("user_id", "track_id").distinct()
     assert recs.join(played, ["user_id", "track_id"], "inner").count() == 0
+
+
+def test_als_recommendation_laws(spark, sf001, tmp_store):
+    recs = activity.als_recommend(spark, sf001, out=tmp_store).collect()
+    inter = activity.events.interactions(activity.clean_event_table(spark, sf001))
+    played = {(r["user_id"], r["track_id"]) for r in inter.where("plays > 0").collect()}
+    observed = {t for _, t in played}
+    per_user = {}
+    for r in recs:
+        assert (r["user_id"], r["track_id"]) not in played
+        per_user.setdefault(r["user_id"], []).append(r)
+    users = {u for u, _ in played}
+    assert set(per_user) == users
+    for u, rows in per_user.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
+        unplayed = len(observed - {t for uu, t in played if uu == u})
+        assert len(rows) == min(10, unplayed)
+
+
+def test_evaluation_values_lie_in_unit_interval(spark, sf001):
+    recs = spark.createDataFrame([(1, 1, 2), (2, 1, 91)], "user_id bigint, rank int, track_id bigint")
+    for r in activity.recommendation_evaluation(spark, sf001, recs).collect():
+        assert all(0.0 <= r[c] <= 1.0 for c in ("precision", "recall", "ndcg"))
