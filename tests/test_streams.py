@@ -165,3 +165,12 @@ def test_dedup_stream_is_split_independent(spark, sf001, tmp_store):
                                        messages_file="feature_messages-*.parquet")
     whole = streams.feature_stream_dedup(spark, sf001, os.path.join(tmp_store, "one"))
     assert got.count() == whole.count() and got.exceptAll(whole).count() == 0
+
+
+def test_partial_flush_answers_buffering_partitions(spark, sf001, tmp_store):
+    got = streams.feature_stream_knn_consumer(spark, sf001, n=10**9, k=5, location=tmp_store, flush_partial=True)
+    rows = got.collect()
+    parts = {r["partition"] for r in rows}
+    assert rows and all(r["partial"] for r in rows)
+    assert all(sum(1 for r in rows if r["partition"] == p) == 5 for p in parts)
+    assert all(r["offset"] == r["query_offset"] and r["distance"] == 0.0 for r in rows if r["rank"] == 1)
