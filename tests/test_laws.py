@@ -100,3 +100,18 @@ def test_evaluation_values_lie_in_unit_interval(spark, sf001):
     recs = spark.createDataFrame([(1, 1, 2), (2, 1, 91)], "user_id bigint, rank int, track_id bigint")
     for r in activity.recommendation_evaluation(spark, sf001, recs).collect():
         assert all(0.0 <= r[c] <= 1.0 for c in ("precision", "recall", "ndcg"))
+
+
+def test_reloaded_indexes_give_the_same_answers(spark, sf001, tmp_store):
+    import os
+
+    loc = os.path.join(tmp_store, "idx")
+    built = sorted(map(tuple, recommend.recommendation_index_build(spark, sf001, loc).collect()))
+    reloaded = sorted(map(tuple, recommend.serving_index(spark, sf001, loc).vectors.collect()))
+    assert built == reloaded
+    first = sorted(map(tuple, recommend.song_recommendation_exact(spark, sf001, location=loc).collect()))
+    again = sorted(map(tuple, recommend.song_recommendation_exact(spark, sf001, location=loc).collect()))
+    assert first == again
+    hloc = os.path.join(tmp_store, "hash")
+    buckets = sorted(map(tuple, lsh.lsh_bucket_hashes(spark, sf001, hloc).collect()))
+    assert sorted(map(tuple, lsh.load_hash_index(spark, hloc)[3].collect())) == buckets
