@@ -40,6 +40,16 @@ def _shingles(line: bytes) -> np.ndarray:
     return np.unique(np.ascontiguousarray(windows).view(np.uint64).reshape(-1))
 
 
+def _all_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of many lines one after another, with repeats, and how many each line has."""
+    sizes = np.array([len(x) for x in lines])
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(lines), np.uint8), WIDTH)
+    inside = np.ones(sizes.sum(), dtype=bool)
+    inside[np.cumsum(sizes)[:, None] - np.arange(1, WIDTH)] = False  # these reach into the next line
+    hashes = np.ascontiguousarray(windows[inside[: len(windows)]]).view(np.uint64).reshape(-1)
+    return mix(hashes), sizes - WIDTH + 1
+
+
 def _occurrences(rows: DataFrame, min_chars: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -66,7 +76,7 @@ def _banded(rows: DataFrame, min_chars: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             if lines := _distinct(batch, min_chars):
-                keys = MINHASH.keys(MINHASH.minima([mix(_shingles(x)) for x in lines.values()]))
+                keys = MINHASH.keys(MINHASH.minima(*_all_shingles(list(lines.values()))))
                 ids = np.repeat(np.fromiter(lines, np.int64, len(lines)), MINHASH.bands)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(ids)], ["key", "id"])
 
@@ -80,7 +90,7 @@ def _sets(rows: DataFrame, min_chars: int, wanted: Callable[[np.ndarray], np.nda
             ids = np.fromiter(lines, np.int64, len(lines))
             ids = ids[wanted(ids)]
             if len(ids):
-                yield set_batch(pa.array(ids), [mix(_shingles(lines[i])) for i in ids.tolist()], MINHASH)
+                yield set_batch(pa.array(ids), [mix(_shingles(lines[i])) for i in ids.tolist()])
 
     return rows.mapInArrow(run, SET_SCHEMA)
 

@@ -1,8 +1,8 @@
 """From band keys to groups of similar items, without listing all pairs of a crowded bucket.
 
-Items that share a band key are candidates. First, each item is compared with one other item of
-its buckets, for a few rounds with another choice each time; a large group of copies falls into one
-component this way at the cost of one comparison per item and round. Then only pairs whose items
+Items that share a band key are candidates. First, each item is compared with a few centres of its
+buckets, for some rounds with other centres each time; a large group of copies falls into one
+component this way at the cost of a few comparisons per item. Then only pairs whose items
 still lie in different components are compared, so that no link between groups is lost.
 """
 
@@ -11,15 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonicframe.llm.components import connected_components
-from sonicframe.llm.minhash import SKETCH_SLACK
+from sonicframe.llm.minhash import SKETCH_COLUMNS, SKETCH_SLACK
 from sonicframe.session import cut_lineage, scratch_location
 from sonicframe.sources.tables import persist_and_reload
 
-ROUNDS = 2
+#: Rounds of comparing items with the centres of their buckets, and comparisons per item and round.
+ROUNDS = 3
+TRIES = 4
 
 
 def bucket_members(banded: DataFrame, name: str) -> DataFrame:
@@ -54,7 +56,7 @@ def candidate_filter(ids: DataFrame, bits: int = 25) -> Callable[[np.ndarray], n
 
 
 def _distance(a: str, b: str):
-    return F.expr(f"bit_count({a}.s1 ^ {b}.s1) + bit_count({a}.s2 ^ {b}.s2)")
+    return F.expr(" + ".join(f"bit_count({a}.{s} ^ {b}.{s})" for s in SKETCH_COLUMNS))
 
 
 def _labelled(members: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -66,43 +68,56 @@ def _labelled(members: DataFrame, components: DataFrame | None) -> DataFrame:
     return found.join(mixed.where("low <> high").select("key"), "key")
 
 
-def _one_each(members: DataFrame, turn: int) -> DataFrame:
-    """For each item one candidate: the centre of one of its buckets, another one each turn."""
-    order = F.struct((F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))).alias("o"), "id", "component", "s1", "s2")
+def _nearest_centres(members: DataFrame, turn: int) -> DataFrame:
+    """For each item up to TRIES candidates: of its buckets' centres, which change each turn, the most alike."""
+    order = F.struct(F.xxhash64("id", "key", F.lit(turn)).alias("o"), "id", "component", *SKETCH_COLUMNS)
     centres = members.groupBy("key").agg(F.min(order).alias("c")).select("key", "c.*")
     near = members.alias("m").join(centres.alias("c"), "key").where("m.component <> c.component")
-    near = near.where(_distance("m", "c") <= SKETCH_SLACK)
-    return near.groupBy(F.col("m.id").alias("a")).agg(F.min("c.id").alias("b"))
+    near = near.select(F.col("m.id").alias("a"), F.struct(_distance("m", "c").alias("d"), F.col("c.id").alias("b")).alias("to"))
+    best = near.where(F.col("to.d") <= SKETCH_SLACK).groupBy("a").agg(F.sort_array(F.collect_set("to")).alias("to"))
+    return best.select("a", F.explode(F.slice("to", 1, TRIES)).alias("to")).select("a", "to.b").distinct()
 
 
-def _all_left(members: DataFrame) -> DataFrame:
-    """All candidate pairs whose items lie in different components."""
-    pairs = members.alias("x").join(members.alias("y"), "key").where("x.id < y.id and x.component <> y.component")
-    return pairs.where(_distance("x", "y") <= SKETCH_SLACK).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether two full sets meet ``100 * intersection >= percent * union``."""
+    shared = F.size(F.array_intersect(x, y))
+    return 100 * shared >= percent * (F.size(x) + F.size(y) - shared)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets meet ``100 * intersection >= percent * union``."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike."""
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
+    return both.where(_alike("x", "y", percent)).select("a", "b").distinct()
+
+
+def _links_left(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between items of a bucket that still lie in different components.
+
+    The full sets are compared inside the join, so that only links leave it, never candidate pairs.
+    """
+    full = members.join(sets.select("id", "items"), "id")
+    test = F.expr("x.id < y.id and x.component <> y.component") & (_distance("x", "y") <= SKETCH_SLACK)
+    pairs = full.alias("x").join(full.alias("y"), (F.col("x.key") == F.col("y.key")) & test & _alike("x.items", "y.items", percent))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the links among items that share a bucket: (id, component).
 
-    ``members`` has (key, id), ``sets`` has (id, items, s1, s2): the full set of each item and its
+    ``members`` has (key, id), ``sets`` has (id, items, sketch columns): the full set of each item and its
     sketch. Items without a link are absent.
     """
-    members = members.join(sets.select("id", "s1", "s2"), "id").distinct()
+    members = members.join(sets.select("id", *SKETCH_COLUMNS), "id").distinct()
     edges = components = None
     for turn in range(ROUNDS + 1):
         left = cut_lineage(_labelled(members, components))
         if left.isEmpty():
             break
-        pairs = _one_each(left, turn) if turn < ROUNDS else _all_left(left)
-        found = cut_lineage(similar_pairs(pairs, sets, percent))
+        if turn < ROUNDS:
+            found = cut_lineage(_confirmed(_nearest_centres(left, turn), sets, percent))
+        else:
+            found = cut_lineage(_links_left(left, sets, percent))
         if not found.isEmpty():
             edges = found if edges is None else edges.union(found)
             components = connected_components(edges)

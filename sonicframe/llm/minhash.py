@@ -9,9 +9,11 @@ import pyarrow as pa
 
 from sonicframe.llm.text import mix
 
-#: Sketch bits that may differ between two sets for them to count as candidates. Sets with a
-#: Jaccard similarity of 0.75 differ in 16 of 128 bits on average; this lies over five standard deviations above.
-SKETCH_SLACK = 36
+#: Bits of a sketch, and how many may differ between two sets for them to count as candidates. Sets
+#: with a Jaccard similarity of 0.75 differ in 64 of 512 bits on average, with a standard deviation of 7.5.
+SKETCH_BITS = 512
+SKETCH_SLACK = 106
+SKETCH_COLUMNS = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 
 
 @dataclass(frozen=True)
@@ -27,50 +29,58 @@ class MinHash:
 
     def functions(self) -> tuple[np.ndarray, np.ndarray]:
         rng = np.random.default_rng(self.seed)
-        n = max(128, self.bands * self.rows)
+        n = self.bands * self.rows
         return rng.integers(1, 1 << 32, n, dtype=np.uint32) | np.uint32(1), rng.integers(0, 1 << 32, n, dtype=np.uint32)
 
-    def minima(self, sets: list[np.ndarray]) -> np.ndarray:
-        """One row of minima per set; the sets hold 64-bit hashes and none may be empty."""
+    def minima(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One row of minima per set. ``hashes`` has the sets' 64-bit hashes one after another, with or
+        without repeats, ``sizes`` how many belong to each; none may be 0."""
         factors, offsets = self.functions()
-        out = np.empty((len(factors), len(sets)), dtype=np.uint32)
+        out = np.empty((len(factors), len(sizes)), dtype=np.uint32)
+        ends = np.cumsum(sizes)
         done = 0
-        while done < len(sets):
-            total, end = 0, done
-            while end < len(sets) and (end == done or total + len(sets[end]) <= 32_768):
-                total += len(sets[end])
-                end += 1
-            part = sets[done:end]
-            hashes = (np.concatenate(part) >> np.uint64(32)).astype(np.uint32)
-            starts = np.concatenate(([0], np.cumsum([len(s) for s in part])[:-1]))
-            values = np.empty_like(hashes)
+        while done < len(sizes):  # pieces that fit the processor's cache
+            start = ends[done] - sizes[done]
+            end = max(done + 1, int(np.searchsorted(ends, start + 32_768, "right")))
+            part = (hashes[start : ends[end - 1]] >> np.uint64(32)).astype(np.uint32)
+            firsts = ends[done:end] - sizes[done:end] - start
+            values = np.empty_like(part)
             for k, (a, b) in enumerate(zip(factors, offsets)):
-                np.multiply(hashes, a, out=values)
+                np.multiply(part, a, out=values)
                 np.add(values, b, out=values)
-                out[k, done:end] = np.minimum.reduceat(values, starts)
+                out[k, done:end] = np.minimum.reduceat(values, firsts)
             done = end
         return out.T
 
+    def minima_of(self, sets: list[np.ndarray]) -> np.ndarray:
+        """The minima of sets that are arrays of their own."""
+        if not sets:
+            return np.empty((0, self.bands * self.rows), dtype=np.uint32)
+        return self.minima(np.concatenate(sets), np.array([len(s) for s in sets]))
+
     def keys(self, minima: np.ndarray) -> np.ndarray:
         """Band keys as signed 64-bit integers, one row per set."""
-        grouped = minima[:, : self.bands * self.rows].reshape(len(minima), self.bands, self.rows).astype(np.uint64)
+        grouped = minima.reshape(len(minima), self.bands, self.rows).astype(np.uint64)
         key = np.broadcast_to(np.arange(1, self.bands + 1, dtype=np.uint64), grouped.shape[:2]).copy()
         for r in range(self.rows):
             key = mix(key * np.uint64(0x9E3779B97F4A7C15) + grouped[:, :, r])
         return key.view(np.int64)
 
-    @staticmethod
-    def sketches(minima: np.ndarray) -> np.ndarray:
-        """One bit of each of the first 128 minima, as two signed 64-bit integers per set."""
-        bits = (mix(minima[:, :128].astype(np.uint64)) >> np.uint64(63)).astype(np.uint8)
-        return np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.int64)
+
+SKETCH = MinHash(bands=1, rows=SKETCH_BITS, seed=20_240_602)
+
+
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit of each of many minima, packed into signed 64-bit integers, one row per set."""
+    bits = (mix(SKETCH.minima_of(sets).astype(np.uint64)) >> np.uint64(63)).astype(np.uint8)
+    return np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.int64)
 
 
-SET_SCHEMA = "id bigint, items array<bigint>, s1 bigint, s2 bigint"
+SET_SCHEMA = "id bigint, items array<bigint>, " + ", ".join(f"{c} bigint" for c in SKETCH_COLUMNS)
 
 
-def set_batch(ids: pa.Array, sets: list[np.ndarray], minhash: MinHash) -> pa.RecordBatch:
+def set_batch(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
     """Rows of SET_SCHEMA: each set in full, with its sketch."""
-    sketches = minhash.sketches(minhash.minima(sets))
+    columns = [pa.array(c) for c in sketches(sets).T]
     items = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-    return pa.RecordBatch.from_arrays([ids, items, pa.array(sketches[:, 0]), pa.array(sketches[:, 1])], ["id", "items", "s1", "s2"])
+    return pa.RecordBatch.from_arrays([ids, items, *columns], ["id", "items", *SKETCH_COLUMNS])

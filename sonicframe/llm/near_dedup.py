@@ -27,7 +27,7 @@ def _signatures(rows: DataFrame, shingle_words: int) -> DataFrame:
             sets = [shingle_set(t, shingle_words) for t in batch.column(1).to_pylist()]
             full = [i for i, s in enumerate(sets) if len(s)]
             keys: list = [None] * len(sets)
-            for i, k in zip(full, MINHASH.keys(MINHASH.minima([sets[i] for i in full]))):
+            for i, k in zip(full, MINHASH.keys(MINHASH.minima_of([sets[i] for i in full]))):
                 keys[i] = k
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -41,7 +41,7 @@ def _signatures(rows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _sets(rows: DataFrame, shingle_words: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(id, items, s1, s2) for the rows whose id passes ``wanted``: the full set and its sketch."""
+    """(id, items, sketch columns) for the rows whose id passes ``wanted``: the full set and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -49,7 +49,7 @@ def _sets(rows: DataFrame, shingle_words: int, wanted: Callable[[np.ndarray], np
             sets = [shingle_set(t, shingle_words) for t in batch.column(1).to_pylist()]
             full = [i for i, s in enumerate(sets) if len(s)]
             if full:
-                yield set_batch(batch.column(0).take(pa.array(full)), [sets[i] for i in full], MINHASH)
+                yield set_batch(batch.column(0).take(pa.array(full)), [sets[i] for i in full])
 
     return rows.mapInArrow(run, SET_SCHEMA)
 

@@ -13,17 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.llm.text import slices
+from sonicframe.llm.text import WordMemory, slices
 from sonicframe.llm.token_counts import META, load_model, pre_tokens
 
 
 class Codec:
-    """Encodes and decodes texts with a SentencePiece BPE model, keeping up to ``max_known`` words."""
+    """Encodes and decodes texts with a SentencePiece BPE model and remembers the ids of frequent words."""
 
-    def __init__(self, model_file: str, max_known: int = 300_000) -> None:
+    def __init__(self, model_file: str) -> None:
         self.model = load_model(model_file)
-        self.known: dict[str, bytes] = {}
-        self.max_known = max_known
+        self.known = WordMemory()
         self.pieces = [self._piece(i) for i in range(self.model.get_piece_size())]
 
     def _piece(self, i: int) -> bytes:
@@ -33,8 +32,7 @@ class Codec:
         return b"" if self.model.is_control(i) else self.model.id_to_piece(i).replace(META, " ").encode()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > self.max_known:
-            self.known.clear()
+        self.known.trim()
         words = [pre_tokens(t) for t in texts]
         new = list({w for ws in words for w in ws if w not in self.known})
         for start in range(0, len(new), 4096):

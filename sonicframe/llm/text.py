@@ -89,8 +89,27 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     return np.unique(shingles(word_hashes((text or "").encode("utf-8", "surrogatepass").translate(LOWER_BYTES)), size))
 
 
-def slices(batches, rows: int = 512) -> Iterator:
+class WordMemory(dict):
+    """What was worked out for words, within a bound; words that keep coming back stay longest."""
+
+    def __init__(self, most: int = 400_000) -> None:
+        super().__init__()
+        self.most = most
+        self.before: set[str] = set()
+
+    def trim(self) -> None:
+        """If it is over the bound, keep only words that were also there the last time."""
+        if len(self) > self.most:
+            again = {w: v for w, v in self.items() if w in self.before}
+            self.before = set(self)
+            self.clear()
+            if len(again) <= self.most // 2:
+                self.update(again)
+
+
+def slices(batches, most_rows: int = 512, most_bytes: int = 4_000_000) -> Iterator:
     """Cut Arrow batches into short ones, so that few whole texts are Python objects at a time."""
     for batch in batches:
+        rows = max(1, min(most_rows, batch.num_rows * most_bytes // max(1, batch.nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.llm.text import slices
+from sonicframe.llm.text import WordMemory, slices
 
 META = "▁"  # SentencePiece's stand-in for a space
-_WORD = re.compile(f"{META}*[^{META}]+|{META}+")
+#: A word with the spaces before it; one space at the end of the text goes with the last word.
+_WORD = re.compile(rf"{META}*[^{META}]+(?:{META}\Z)?|{META}+")
 
 
 def load_model(model_file: str):
@@ -46,17 +47,15 @@ def pre_tokens(text: str) -> list[str]:
 
 
 class PieceCounter:
-    """Counts the pieces of pre-tokens, keeping the latest counts up to ``max_known`` entries."""
+    """Counts the pieces of pre-tokens and remembers the counts of frequent ones."""
 
-    def __init__(self, model_file: str, max_known: int = 300_000) -> None:
+    def __init__(self, model_file: str) -> None:
         self.model = load_model(model_file)
-        self.known: dict[str, int] = {}
-        self.max_known = max_known
+        self.known = WordMemory()
 
     def count(self, frequencies: list[Counter]) -> list[int]:
         """The number of pieces of each document, given its pre-token frequencies."""
-        if len(self.known) > self.max_known:
-            self.known.clear()
+        self.known.trim()
         new = list({w for f in frequencies for w in f if w not in self.known})
         for start in range(0, len(new), 4096):
             part = new[start : start + 4096]

@@ -9,6 +9,7 @@ each sequence. Spark's own writer places the files, on any file system, and redo
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sonicframe.llm.text import slices
+from sonicframe.llm.text import WordMemory, slices
 
 SEQUENCE = 2048
 #: A file is closed at the first document end past this many ids.
@@ -27,6 +28,9 @@ FILE_IDS = 2_000_000
 #: The last bytes of every Arrow IPC file. The text writer ends each row with them.
 _MAGIC = "ARROW1"
 _ODD_SPACE = re.compile(r" (?:\s|$)")
+#: Places inside a word where pre-tokens always end: from a letter to a mark, and around a line's end.
+_PUNCTUATION = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?*#$%&\n])|(?<=[.,;:!?*#$%&])(?=\n)|(?<=\S\n)(?=[^\W\d_])")
+_MARKS = frozenset(".,;:!?*#$%&")
 _WORD_START = re.compile(r"(?= \S)")
 DOCUMENT = pa.struct([("id", pa.int64()), ("at", pa.int32()), ("length", pa.int64())])
 
@@ -35,31 +39,38 @@ class Encoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library, each distinct word once.
 
     Pre-tokens never reach past a space that a word follows, so texts are cut there and the parts'
-    ids are joined. Up to ``max_known`` parts are remembered.
+    ids are joined. A part that is new is cut further, at its punctuation, and often known then.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int = 0, max_known: int = 300_000) -> None:
+    def __init__(self, tokenizer_file: str, end_id: int = 0) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.type).tobytes()
-        self.known: dict[str, bytes] = {}
-        self.max_known = max_known
+        self.known = WordMemory()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as bytes of ``self.type``."""
-        if len(self.known) > self.max_known:
-            self.known.clear()
+        self.known.trim()
+        known = self.known
         parts = [
             _WORD_START.split(t) if "\0" in t or _ODD_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts
         ]
-        new = list({p for part in parts for p in part if p not in self.known})
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
+        new = {p: [p] for part in parts for p in part if p not in known}
+        for part in new:
+            if part[-1:] in _MARKS or "\n" in part:
+                new[part] = _PUNCTUATION.split(part)
+        smaller = list({s for found in new.values() for s in found if s not in known})
+        for start in range(0, len(smaller), 4096):
+            some = smaller[start : start + 4096]
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, self.type).tobytes()
-        return [b"".join(map(self.known.__getitem__, part)) + self.end for part in parts]
+                known[part] = np.array(found.ids, self.type).tobytes()
+        for part, found in new.items():
+            if len(found) > 1:
+                known[part] = b"".join(map(known.__getitem__, found))
+        return [b"".join(map(known.__getitem__, part)) + self.end for part in parts]
 
 
 def _file(documents: list[tuple[int | None, bytes]], kind: np.dtype, length: int, order: tuple[int, int]) -> bytes:
