@@ -19,6 +19,8 @@ from sonicframe.sources.tables import table_path
 
 #: Texts with more tokens than this do not fit one training sequence.
 TOKEN_LIMIT = 4096
+#: Up to this many labels (16 bytes each) go to every task; more are joined by a shuffle of the texts.
+BROADCAST_LABELS = 2_000_000
 #: From this probability on a text counts as toxic.
 TOXIC = 0.3
 
@@ -70,6 +72,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fitted_toxicity(spark: SparkSession, tables_dir: str):
     """The toxicity models, learned from the labelled documents that are not held out."""
     labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~toxicity.held_out("doc_id")).select("doc_id", "toxic")
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
     return toxicity.fit_toxicity(documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id"))
 
 
