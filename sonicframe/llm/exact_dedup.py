@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sonicframe.llm.text import lower_ascii
 from sonicframe.session import scratch_location
 from sonicframe.sources.tables import persist_and_reload
+from sonicframe.streaming.runtime import either_shape
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -43,12 +44,6 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def _any_shape(location: str) -> str:
-    """A pattern that matches only ``location``; a file stream reads it whether it is a file or a folder."""
-    location = location.rstrip("/")
-    return f"{location[:-1]}[{location[-1]}]"
-
-
 def _keyed(rows: DataFrame, id_col: str, text_col: str, digest: Callable[[Column], Column]) -> DataFrame:
     place = F.struct(F.col(id_col).alias("id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     return rows.select(place.alias("place"), digest(lower_ascii(F.coalesce(F.col(text_col), F.lit("")))).alias("digest"))
@@ -63,7 +58,7 @@ def update_seen(
     ``store`` is a folder in shared storage that holds the stream's state. Later calls read only
     new files. ``keep`` is the place (id, file, row) of the row that stays, ``n`` the number of copies.
     """
-    rows = spark.readStream.schema(spark.read.parquet(location).schema).parquet(_any_shape(location))
+    rows = spark.readStream.schema(spark.read.parquet(location).schema).parquet(either_shape(location))
     seen = _keyed(rows, id_col, text_col, digest).groupBy("digest").agg(F.max("place").alias("keep"), F.count("*").alias("n"))
     changes = os.path.join(store, "changes")
 
