@@ -80,14 +80,14 @@ def validate_keeping_documents(docs: DataFrame) -> DataFrame:
 def version_key(docs: DataFrame) -> Column:
     """An identity for the three matrices of a document, used to count distinct extractions.
 
-    Shapes (row lengths, with nulls) are kept exactly and the values enter through two independent
-    64-bit hashes, so equal documents always share a key and NaN equals NaN.
+    Shapes (row lengths) are kept exactly, and the values and the places of nulls enter through hashes, so equal documents always share a key and NaN equals NaN.
     """
     shape = F.struct(*[F.transform(F.col(c), lambda r: F.size(r)).alias(c) for c in MATRICES])
     return F.struct(
         shape.alias("shape"),
         F.xxhash64(*[F.col(c) for c in MATRICES]).alias("h1"),
         F.hash(*[F.col(c) for c in MATRICES]).alias("h2"),
+        F.xxhash64(*[F.transform(F.col(c), lambda r: F.transform(r, lambda x: x.isNull())) for c in MATRICES]).alias("h3"),
     )
 
 

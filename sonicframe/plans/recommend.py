@@ -174,7 +174,8 @@ def song_recommendation_exact(
     distributed top-k over the stored index.
     """
     idx = serving_index(spark, tables_dir, location)
-    name = os.path.splitext(audio_path.rsplit("/", 1)[-1])[0] + ".mp3"
+    basename = audio_path.rsplit("/", 1)[-1]
+    name = (basename.rpartition(".")[0] if "." in basename else basename) + ".mp3"
     q = index.lookup(idx.vectors, spark.createDataFrame([(name,)], "name string")).first()
     if q is None:
         return spark.createDataFrame(

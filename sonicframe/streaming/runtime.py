@@ -24,12 +24,22 @@ from sonicframe.session import checkpoint_root, scratch_location
 BATCH_COL = "batch_id"
 
 
+def either_shape(location: str) -> str:
+    """A path pattern that matches only ``location``.
+
+    A file stream given a plain path wants a folder; given a pattern it reads a single Parquet file
+    and a folder of part files alike. Patterns stay as they are.
+    """
+    location = location.rstrip("/")
+    return location if any(c in location for c in "*?[{") else f"{location[:-1]}[{location[-1]}]"
+
+
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", name: str | None = None,
                       max_files_per_trigger: int | None = None, **options) -> DataFrame:
     """A topic as a stream from its earliest offset.
 
     ``fmt='kafka'`` subscribes to topic ``name`` on the servers in ``source``; ``fmt='parquet'``
-    reads Kafka-shaped rows from the folder ``source`` (only files called ``name`` when given).
+    reads Kafka-shaped rows from the table ``name`` in the folder ``source``, or from ``source`` itself.
     """
     if fmt == "kafka":
         reader = (
@@ -43,21 +53,22 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", na
         raw = reader.load()
         return raw.withColumnRenamed("timestampType", "timestamp_type")
     reader = spark.readStream.schema(schemas.TOPIC).format(fmt)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load(source)
+    return reader.load(either_shape(os.path.join(source, name) if name else source))
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the Parquet file(s) ``name`` in ``folder`` as a stream, in file arrival order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    """Rows of the Parquet table ``name`` in ``folder`` as a stream, in file arrival order.
+
+    ``name`` may be a file, a folder of part files, or a pattern.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(either_shape(os.path.join(folder, name)))
 
 
 def write_batch(df: DataFrame, location: str, table: str, batch_id: int) -> None:

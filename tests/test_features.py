@@ -143,3 +143,10 @@ def test_pca_components_laws(spark, sf001, tmp_store):
         u = np.array(c["u"])
         assert abs(np.linalg.norm(u) - 1) < 1e-9 and u[np.argmax(np.abs(u))] > 0
     assert sum(c["explained_ratio"] for c in comps) <= 1 + 1e-9
+
+
+def test_null_positions_make_different_versions(spark):
+    rows = [([[None, 0.5]],), ([[0.5, None]],), ([[0.5, None]],)]
+    docs = spark.createDataFrame(rows, "mfcc array<array<double>>")
+    docs = docs.selectExpr("mfcc", "mfcc AS spectral_centroid", "mfcc AS zero_crossing_rate")
+    assert docs.select(features.version_key(docs).alias("k")).distinct().count() == 2

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 
 from sonicframe.operators import events
@@ -85,7 +87,7 @@ def _split_table(spark, src_dir, name, parts, order_col):
         bounds.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("overwrite").parquet(os.path.join(out, f"part{p}"))
         for f in os.listdir(os.path.join(out, f"part{p}")):
             if f.endswith(".parquet"):
-                os.link(os.path.join(out, f"part{p}", f), os.path.join(out, f"{name}-{p}.parquet"))
+                shutil.copy(os.path.join(out, f"part{p}", f), os.path.join(out, f"{name}-{p}.parquet"))
     return out
 
 
@@ -131,7 +133,7 @@ def test_activity_stream_equals_batch_across_batches(spark, sf001, tmp_store):
 
     split_dir = _split_table(spark, sf001, "play_events", 3, "event_id")
     for name in ("feature_docs", "raw_tracks"):
-        os.link(os.path.join(sf001, f"{name}.parquet"), os.path.join(split_dir, f"{name}.parquet"))
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(split_dir, f"{name}.parquet"))
     loc = os.path.join(tmp_store, "act")
     got = streams.activity_recommend_stream(spark, split_dir, 5, loc, 1, events_file="play_events-*.parquet")
     want = activity.activity_recommendations(spark, sf001, 5)
@@ -174,3 +176,13 @@ def test_partial_flush_answers_buffering_partitions(spark, sf001, tmp_store):
     assert rows and all(r["partial"] for r in rows)
     assert all(sum(1 for r in rows if r["partition"] == p) == 5 for p in parts)
     assert all(r["offset"] == r["query_offset"] and r["distance"] == 0.0 for r in rows if r["rank"] == 1)
+
+
+@pytest.mark.parametrize("job", ["feature_stream_parse", "play_event_ingest", "audio_stream_consume"])
+def test_streams_read_tables_of_many_files(spark, sf0001, tmp_store, job):
+    many = os.path.join(tmp_store, "many")
+    for name in ("feature_messages", "play_events", "audio_messages", "raw_tracks"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(many, f"{name}.parquet"))
+    got = getattr(streams, job)(spark, many, os.path.join(tmp_store, "a"))
+    want = getattr(streams, job)(spark, sf0001, os.path.join(tmp_store, "b"))
+    assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
