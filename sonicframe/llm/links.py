@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonicframe.llm.components import connected_components
@@ -78,28 +78,40 @@ def _nearest_centres(members: DataFrame, turn: int) -> DataFrame:
     return best.select("a", F.explode(F.slice("to", 1, TRIES)).alias("to")).select("a", "to.b").distinct()
 
 
-def _alike(x: str, y: str, percent: int) -> Column:
-    """Whether two full sets meet ``100 * intersection >= percent * union``."""
-    shared = F.size(F.array_intersect(x, y))
-    return 100 * shared >= percent * (F.size(x) + F.size(y) - shared)
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike."""
+    """The pairs (a, b) whose full sets meet ``100 * intersection >= percent * union``."""
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-    return both.where(_alike("x", "y", percent)).select("a", "b").distinct()
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
+
+
+def _rarest_items(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, n, at, item): the start of each set in order from rare to frequent items, without unshared ones.
+
+    ``n`` is the set's size and ``at`` the item's place from 0. Sets that are alike share an item of these.
+    """
+    items = sets.select("id", F.explode("items").alias("item"))
+    uses = items.groupBy("item").agg(F.count("*").alias("uses"))
+    order = F.sort_array(F.collect_list(F.struct("uses", "item")))
+    ordered = items.join(uses, "item").groupBy("id").agg(order.alias("order")).withColumn("n", F.size("order"))
+    start = F.slice("order", 1, F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1)
+    return ordered.select("id", "n", F.posexplode(start).alias("at", "o")).where("o.uses > 1").select("id", "n", "at", "o.item")
 
 
 def _links_left(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links between items of a bucket that still lie in different components.
+    """All links between items that still lie in different components.
 
-    The full sets are compared inside the join, so that only links leave it, never candidate pairs.
+    Variants of one text share most of their set, and so many buckets, without being alike. They are
+    told apart by their rarest items: after the first one that two sets share, enough must be left of both.
     """
-    full = members.join(sets.select("id", "items"), "id")
-    test = F.expr("x.id < y.id and x.component <> y.component") & (_distance("x", "y") <= SKETCH_SLACK)
-    pairs = full.alias("x").join(full.alias("y"), (F.col("x.key") == F.col("y.key")) & test & _alike("x.items", "y.items", percent))
-    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    rest = members.select("id", "component").distinct()
+    rarest = _rarest_items(sets.join(rest, "id", "left_semi"), percent)
+    rarest = rarest.join(rest.join(sets.select("id", *SKETCH_COLUMNS), "id"), "id")
+    enough = F.expr(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
+    test = F.expr("x.id < y.id and x.component <> y.component") & enough & (_distance("x", "y") <= SKETCH_SLACK)
+    pairs = rarest.alias("x").join(rarest.alias("y"), (F.col("x.item") == F.col("y.item")) & test)
+    return _confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent)
 
 
 def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -11,13 +11,16 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sonicframe.llm import (
-    exact_dedup, fingerprints, licenses, line_dedup, mixing, near_dedup, piece_codec, token_counts, token_files, toxicity,
+    exact_dedup, fingerprints, licenses, line_dedup, links, mixing, near_dedup, piece_codec, token_counts, token_files, toxicity,
 )
 from sonicframe.llm.components import connected_components
+from sonicframe.llm.minhash import SET_SCHEMA, set_batch
+from sonicframe.llm.text import mix
 from sonicframe.session import ship_package
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id string, key string, kept string, tokens string"
@@ -100,6 +103,28 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert left.columns == docs.columns and left.where("doc_id in (0, 1, 2)").count() == 1
 
 
+def test_variants_of_one_set_are_linked_only_when_alike(spark, monkeypatch):
+    """Many variants of one set share a bucket; only the exact search after the centres' rounds runs."""
+    rng = random.Random(5)
+    sets = []
+    for k in range(120):
+        sets.append([x for x in range(60) if rng.random() > 0.04] + [1000 + 100 * (k // 3) + x for x in range(rng.randrange(10, 20))])
+    arrays = [mix(np.array(s, dtype=np.uint64)) for s in sets]
+    table = spark.createDataFrame(set_batch(pa.array(range(120), pa.int64()), arrays).to_pandas(), SET_SCHEMA)
+    members = spark.range(120).select(F.lit(1).cast("long").alias("key"), "id")
+    monkeypatch.setattr(links, "ROUNDS", 0)
+    out = {r["id"]: r["component"] for r in links.link_groups(members, table, 75).collect()}
+    want = list(range(120))
+    for a in range(120):
+        for b in range(a):
+            x, y = set(sets[a]), set(sets[b])
+            if 100 * len(x & y) >= 75 * len(x | y):
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    assert 1 < len(set(want)) < 120
+    assert [out.get(i, i) for i in range(120)] == want
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 400)] + [(5, 5), (300, 7)]
     random.Random(1).shuffle(edges)
