@@ -34,10 +34,10 @@ def _lines(text: str, min_chars: int) -> list[tuple[int, bytes]]:
     return [(n, x.encode().translate(LOWER_BYTES)) for n, x in enumerate(text.split("\n")) if len(x) >= min_chars]
 
 
-def _shingles(line: bytes) -> np.ndarray:
-    """The distinct runs of 8 bytes of a line, each as one integer."""
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(line, np.uint8), WIDTH)
-    return np.unique(np.ascontiguousarray(windows).view(np.uint64).reshape(-1))
+def _shingles(line: str) -> np.ndarray:
+    """The distinct runs of 8 bytes of a lower-cased line, each as one mixed integer."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(line.encode(), np.uint8), WIDTH)
+    return np.unique(mix(np.ascontiguousarray(windows).view(np.uint64).reshape(-1)))
 
 
 def _all_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +90,8 @@ def _sets(rows: DataFrame, min_chars: int, wanted: Callable[[np.ndarray], np.nda
             ids = np.fromiter(lines, np.int64, len(lines))
             ids = ids[wanted(ids)]
             if len(ids):
-                yield set_batch(pa.array(ids), [mix(_shingles(lines[i])) for i in ids.tolist()])
+                contents = [lines[i].decode() for i in ids.tolist()]
+                yield set_batch(pa.array(ids), contents, [_shingles(x) for x in contents])
 
     return rows.mapInArrow(run, SET_SCHEMA)
 
@@ -103,7 +104,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int,
     members = bucket_members(_banded(rows, min_chars), "line-buckets")
     candidates = members.select("id").distinct()
     sets = _sets(rows, min_chars, candidate_filter(candidates)).join(candidates, "id", "left_semi").dropDuplicates(["id"])
-    groups = link_groups(members, persist_and_reload(sets, scratch_location(spark, "line-sets")), percent)
+    groups = link_groups(members, persist_and_reload(sets, scratch_location(spark, "line-sets")), percent, _shingles)
     places = persist_and_reload(_occurrences(rows, min_chars), scratch_location(spark, "line-places"))
     grouped = places.join(groups.withColumnRenamed("id", "line"), "line", "left")
     grouped = grouped.join(rows.select("doc", "id").distinct(), "doc").select(

@@ -8,14 +8,16 @@ still lie in different components are compared, so that no link between groups i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonicframe.llm.components import connected_components
 from sonicframe.llm.minhash import SKETCH_COLUMNS, SKETCH_SLACK
+from sonicframe.llm.text import slices
 from sonicframe.session import cut_lineage, scratch_location
 from sonicframe.sources.tables import persist_and_reload
 
@@ -23,6 +25,9 @@ from sonicframe.sources.tables import persist_and_reload
 ROUNDS = 3
 TRIES = 4
 
+#: The sorted distinct hashes of a text's shingles.
+Items = Callable[[str], np.ndarray]
+
 
 def bucket_members(banded: DataFrame, name: str) -> DataFrame:
     """Rows (key, id) of the buckets that hold more than one item, written to the shared folder.
@@ -78,47 +83,73 @@ def _nearest_centres(members: DataFrame, turn: int) -> DataFrame:
     return best.select("a", F.explode(F.slice("to", 1, TRIES)).alias("to")).select("a", "to.b").distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """The pairs (a, b) whose full sets meet ``100 * intersection >= percent * union``."""
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
+    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("content").alias("x")), "a")
+    both = left.join(sets.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, right = None, np.empty(0)
+        for batch in slices(batches):
+            alike = []
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                if y != last:  # rows mostly come sorted by b
+                    last, right = y, items_of(y)
+                left = items_of(x)
+                shared = len(np.intersect1d(left, right, assume_unique=True))
+                alike.append(100 * shared >= percent * (len(left) + len(right) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return both.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def _items(sets: DataFrame, items_of: Items) -> DataFrame:
+    """(id, version, item): one row per item; texts that share an id are versions of their own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [items_of(x).view(np.int64) for x in batch.column("content").to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(np.concatenate(found))], ["id", "version", "item"]
+            )
+
+    return sets.select("id", F.xxhash64("content").alias("version"), "content").mapInArrow(run, "id bigint, version bigint, item bigint")
 
 
-def _rarest_items(sets: DataFrame, percent: int) -> DataFrame:
+def _rarest_items(sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """(id, n, at, item): the start of each set in order from rare to frequent items, without unshared ones.
 
     ``n`` is the set's size and ``at`` the item's place from 0. Sets that are alike share an item of these.
     """
-    items = sets.select("id", F.explode("items").alias("item"))
+    items = _items(sets, items_of)
     uses = items.groupBy("item").agg(F.count("*").alias("uses"))
     order = F.sort_array(F.collect_list(F.struct("uses", "item")))
-    ordered = items.join(uses, "item").groupBy("id").agg(order.alias("order")).withColumn("n", F.size("order"))
+    ordered = items.join(uses, "item").groupBy("id", "version").agg(order.alias("order")).withColumn("n", F.size("order"))
     start = F.slice("order", 1, F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1)
     return ordered.select("id", "n", F.posexplode(start).alias("at", "o")).where("o.uses > 1").select("id", "n", "at", "o.item")
 
 
-def _links_left(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_left(members: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """All links between items that still lie in different components.
 
     Variants of one text share most of their set, and so many buckets, without being alike. They are
     told apart by their rarest items: after the first one that two sets share, enough must be left of both.
     """
     rest = members.select("id", "component").distinct()
-    rarest = _rarest_items(sets.join(rest, "id", "left_semi"), percent)
+    rarest = _rarest_items(sets.join(rest, "id", "left_semi"), percent, items_of)
     rarest = rarest.join(rest.join(sets.select("id", *SKETCH_COLUMNS), "id"), "id")
     enough = F.expr(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
     test = F.expr("x.id < y.id and x.component <> y.component") & enough & (_distance("x", "y") <= SKETCH_SLACK)
     pairs = rarest.alias("x").join(rarest.alias("y"), (F.col("x.item") == F.col("y.item")) & test)
-    return _confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent)
+    return _confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent, items_of)
 
 
-def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """Components of the links among items that share a bucket: (id, component).
 
-    ``members`` has (key, id), ``sets`` has (id, items, sketch columns): the full set of each item and its
-    sketch. Items without a link are absent.
+    ``members`` has (key, id), ``sets`` has (id, content, sketch columns): the text of each item, of
+    which ``items_of`` makes its sorted set, and the set's sketch. Items without a link are absent.
     """
     members = members.join(sets.select("id", *SKETCH_COLUMNS), "id").distinct()
     edges = components = None
@@ -127,9 +158,9 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if left.isEmpty():
             break
         if turn < ROUNDS:
-            found = cut_lineage(_confirmed(_nearest_centres(left, turn), sets, percent))
+            found = cut_lineage(_confirmed(_nearest_centres(left, turn), sets, percent, items_of))
         else:
-            found = cut_lineage(_links_left(left, sets, percent))
+            found = cut_lineage(_links_left(left, sets, percent, items_of))
         if not found.isEmpty():
             edges = found if edges is None else edges.union(found)
             components = connected_components(edges)

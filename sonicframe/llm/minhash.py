@@ -76,11 +76,10 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.int64)
 
 
-SET_SCHEMA = "id bigint, items array<bigint>, " + ", ".join(f"{c} bigint" for c in SKETCH_COLUMNS)
+SET_SCHEMA = "id bigint, content string, " + ", ".join(f"{c} bigint" for c in SKETCH_COLUMNS)
 
 
-def set_batch(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of SET_SCHEMA: each set in full, with its sketch."""
+def set_batch(ids: pa.Array, contents: list[str], sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of SET_SCHEMA: the text that each set comes from, which is smaller than the set, and its sketch."""
     columns = [pa.array(c) for c in sketches(sets).T]
-    items = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-    return pa.RecordBatch.from_arrays([ids, items, *columns], ["id", "items", *SKETCH_COLUMNS])
+    return pa.RecordBatch.from_arrays([ids, pa.array(contents, pa.string()), *columns], ["id", "content", *SKETCH_COLUMNS])

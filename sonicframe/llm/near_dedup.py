@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +42,16 @@ def _signatures(rows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _sets(rows: DataFrame, shingle_words: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(id, items, sketch columns) for the rows whose id passes ``wanted``: the full set and its sketch."""
+    """(id, content, sketch columns) for the rows whose id passes ``wanted``: the text and its set's sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             batch = batch.filter(pa.array(wanted(batch.column(0).fill_null(0).to_numpy())))
-            sets = [shingle_set(t, shingle_words) for t in batch.column(1).to_pylist()]
+            texts = batch.column(1).to_pylist()
+            sets = [shingle_set(t, shingle_words) for t in texts]
             full = [i for i, s in enumerate(sets) if len(s)]
             if full:
-                yield set_batch(batch.column(0).take(pa.array(full)), [sets[i] for i in full])
+                yield set_batch(batch.column(0).take(pa.array(full)), [texts[i] for i in full], [sets[i] for i in full])
 
     return rows.mapInArrow(run, SET_SCHEMA)
 
@@ -76,7 +78,7 @@ def near_duplicates(
     members = bucket_members(first.select(F.explode("keys").alias("key"), "id"), "near-buckets")
     candidates = members.select("id").distinct()
     sets = _sets(rows, shingle_words, candidate_filter(candidates)).join(candidates, "id", "left_semi")
-    groups = link_groups(members, persist_and_reload(sets, scratch_location(spark, "near-sets")), percent)
+    groups = link_groups(members, persist_and_reload(sets, scratch_location(spark, "near-sets")), percent, partial(shingle_set, size=shingle_words))
     same_set = filled.select("id", "n_shingles", "f1", "f2").join(
         items.withColumnRenamed("id", "first_id"), ["n_shingles", "f1", "f2"]
     )

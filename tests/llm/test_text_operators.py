@@ -103,17 +103,22 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert left.columns == docs.columns and left.where("doc_id in (0, 1, 2)").count() == 1
 
 
-def test_variants_of_one_set_are_linked_only_when_alike(spark, monkeypatch):
+def test_variants_of_one_set_are_linked_only_when_alike(spark, docs, monkeypatch):
     """Many variants of one set share a bucket; only the exact search after the centres' rounds runs."""
     rng = random.Random(5)
     sets = []
     for k in range(120):
         sets.append([x for x in range(60) if rng.random() > 0.04] + [1000 + 100 * (k // 3) + x for x in range(rng.randrange(10, 20))])
-    arrays = [mix(np.array(s, dtype=np.uint64)) for s in sets]
-    table = spark.createDataFrame(set_batch(pa.array(range(120), pa.int64()), arrays).to_pandas(), SET_SCHEMA)
+    contents = [" ".join(map(str, s)) for s in sets]
+
+    def items_of(content):
+        return np.unique(mix(np.array(content.split(), dtype=np.uint64)))
+
+    batch = set_batch(pa.array(range(120), pa.int64()), contents, [items_of(c) for c in contents])
+    table = spark.createDataFrame(batch.to_pandas(), SET_SCHEMA)
     members = spark.range(120).select(F.lit(1).cast("long").alias("key"), "id")
     monkeypatch.setattr(links, "ROUNDS", 0)
-    out = {r["id"]: r["component"] for r in links.link_groups(members, table, 75).collect()}
+    out = {r["id"]: r["component"] for r in links.link_groups(members, table, 75, items_of).collect()}
     want = list(range(120))
     for a in range(120):
         for b in range(a):
