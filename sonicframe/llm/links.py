@@ -83,19 +83,33 @@ def _nearest_centres(members: DataFrame, turn: int) -> DataFrame:
     return best.select("a", F.explode(F.slice("to", 1, TRIES)).alias("to")).select("a", "to.b").distinct()
 
 
+class _Memory(dict):
+    """The sets of texts met so far, as texts come up in many pairs; emptied at ``most`` items (32 MB)."""
+
+    def __init__(self, items_of: Items, most: int = 4_000_000) -> None:
+        super().__init__()
+        self.items_of, self.most, self.held = items_of, most, 0
+
+    def __missing__(self, text: str) -> np.ndarray:
+        if self.held > self.most:
+            self.clear()
+            self.held = 0
+        found = self[text] = self.items_of(text)
+        self.held += len(found)
+        return found
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """The pairs (a, b) whose full sets meet ``100 * intersection >= percent * union``."""
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("content").alias("x")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, right = None, np.empty(0)
+        known = _Memory(items_of)
         for batch in slices(batches):
             alike = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                if y != last:  # rows mostly come sorted by b
-                    last, right = y, items_of(y)
-                left = items_of(x)
+                left, right = known[x], known[y]
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 alike.append(100 * shared >= percent * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
@@ -133,10 +147,13 @@ def _rarest_items(sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
 def _links_left(members: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """All links between items that still lie in different components.
 
-    Variants of one text share most of their set, and so many buckets, without being alike. They are
-    told apart by their rarest items: after the first one that two sets share, enough must be left of both.
+    Only items with a similar sketch in one of their buckets are looked at. Variants of one text share
+    most of their set, and so many buckets, without being alike. They are told apart by their
+    rarest items: after the first one that two sets share, enough must be left of both.
     """
-    rest = members.select("id", "component").distinct()
+    similar = F.expr("x.key = y.key and x.component <> y.component") & (_distance("x", "y") <= SKETCH_SLACK)
+    rest = members.alias("x").join(members.alias("y"), similar, "left_semi").select("id", "component").distinct()
+    rest = cut_lineage(rest)
     rarest = _rarest_items(sets.join(rest, "id", "left_semi"), percent, items_of)
     rarest = rarest.join(rest.join(sets.select("id", *SKETCH_COLUMNS), "id"), "id")
     enough = F.expr(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
