@@ -12,21 +12,18 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-INT_MAX = 2**31 - 1
-
+from sonicframe.operators.ranking import global_rank
+from sonicframe.session import cut_lineage
 
 def observations(interactions: DataFrame) -> DataFrame:
-    """Pairs with plays > 0 as ALS input (``user``, ``item`` ints and ``rating`` = plays)."""
-    bounds = interactions.agg(
-        F.min("user_id"), F.max("user_id"), F.min("track_id"), F.max("track_id")
-    ).first()
-    if any(v is not None and (v < 0 or v > INT_MAX) for v in bounds):
-        raise ValueError("user and track ids must fit in 32-bit integers for ALS")
-    return interactions.where(F.col("plays") > 0).select(
-        F.col("user_id").cast("int").alias("user"),
-        F.col("track_id").cast("int").alias("item"),
-        F.col("plays").cast("float").alias("rating"),
-    )
+    """Pairs with plays > 0 as ALS input: ``user, item, rating, user_id, track_id``.
+
+    MLlib wants 32-bit ids, so ``user`` and ``item`` number the real ids in their order.
+    """
+    played = cut_lineage(interactions.where(F.col("plays") > 0).select("user_id", "track_id", F.col("plays").cast("float").alias("rating")))
+    users = global_rank(played.select("user_id").distinct(), [F.col("user_id")], "user")
+    items = global_rank(played.select("track_id").distinct(), [F.col("track_id")], "item")
+    return played.join(users, "user_id").join(items, "track_id").select("user", "item", "rating", "user_id", "track_id")
 
 
 def fit(obs: DataFrame, factors: int = 10, reg: float = 0.1, alpha: float = 1.0, iterations: int = 10,
@@ -62,9 +59,5 @@ def recommend_unplayed(model: ALSModel, obs: DataFrame, k: int = 10, quantile: f
     unplayed = candidates.join(played, ["user", "item"], "left_anti")
     order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
     ranked = unplayed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(
-        F.col("user").cast("bigint").alias("user_id"),
-        F.col("rank").cast("int"),
-        F.col("item").cast("bigint").alias("track_id"),
-        "score",
-    )
+    named = ranked.join(obs.select("user", "user_id").distinct(), "user").join(obs.select("item", "track_id").distinct(), "item")
+    return named.select("user_id", F.col("rank").cast("int"), "track_id", "score")

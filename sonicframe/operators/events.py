@@ -39,9 +39,13 @@ def earliest_copy(events: DataFrame) -> DataFrame:
     return best.select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols])
 
 
+def catalog_ids(tracks: DataFrame) -> DataFrame:
+    return tracks.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+
+
 def annotate(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """Add ``clock_error`` and ``in_catalog`` to deduplicated, normalized events."""
-    ids = tracks.select("track_id").where(F.col("track_id").isNotNull()).distinct().withColumn("_cat", F.lit(True))
+    ids = catalog_ids(tracks).withColumn("_cat", F.lit(True))
     clock = (F.col("ts") < F.lit(CLOCK_FLOOR).cast("timestamp")) | (F.col("ts") > F.col("received_at") + F.expr("INTERVAL 1 DAY"))
     joined = events.join(ids, "track_id", "left")
     return joined.select(
@@ -50,10 +54,14 @@ def annotate(events: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def unique_events(events: DataFrame) -> DataFrame:
+    """Events of known types, one row each, without the flags of the clean table."""
+    return earliest_copy(normalize(events).where(known_type()))
+
+
 def clean_events(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """The clean event table: known types only, one row per event, flags attached."""
-    normalized = normalize(events)
-    return annotate(earliest_copy(normalized.where(known_type())), tracks)
+    return annotate(unique_events(events), tracks)
 
 
 def quarantined_events(events: DataFrame) -> DataFrame:
@@ -85,36 +93,62 @@ def interactions(clean: DataFrame) -> DataFrame:
     )
 
 
-def popularity(clean: DataFrame) -> DataFrame:
+def popularity(unique: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per track: plays, distinct listeners, likes, skips, skip rate and a dense, tie-free rank.
 
     Listeners are counted after a per-(track, user) reduction, so the distinct count never holds a
-    hot track's raw events in one task. The rank is a distributed global order (no single-task window).
+    hot track's raw events in one task; the catalogue joins one row per track. The rank is a distributed global order (no single-task window).
     """
     et = F.col("event_type")
     per_user = (
-        clean.where(F.col("track_id").isNotNull())
+        unique.where(F.col("track_id").isNotNull())
         .groupBy("track_id", "user_id")
         .agg(
             F.count(F.when(et.isin(*PLAY_TYPES), 1)).alias("plays"),
             F.count(F.when(et == "like", 1)).alias("likes"),
             F.count(F.when(et == "skip", 1)).alias("skips"),
-            F.max("in_catalog").alias("in_catalog"),
         )
     )
     per_track = per_user.groupBy("track_id").agg(
-        F.max("in_catalog").alias("in_catalog"),
         F.sum("plays").cast("bigint").alias("plays"),
         F.count(F.when(F.col("plays") > 0, 1)).alias("listeners"),
         F.sum("likes").cast("bigint").alias("likes"),
         F.sum("skips").cast("bigint").alias("skips"),
     )
     denom = F.col("plays") + F.col("skips")
-    with_rate = per_track.withColumn("skip_rate", F.when(denom > 0, F.col("skips") / denom))
+    known = catalog_ids(tracks).withColumn("in_catalog", F.lit(True))
+    flagged = per_track.join(known, "track_id", "left").withColumn("in_catalog", F.coalesce("in_catalog", F.lit(False)))
+    with_rate = flagged.withColumn("skip_rate", F.when(denom > 0, F.col("skips") / denom))
     ranked = global_rank(with_rate, [F.col("plays").desc(), F.col("track_id")])
     return ranked.select("track_id", "in_catalog", "plays", "listeners", "likes", "skips", "skip_rate", "rank")
 
 
+def sessions(clean: DataFrame) -> DataFrame:
+    """One row per (user, session): when it began and ended, how it ended, and what was heard in it.
+
+    Times and the last event leave out events with a clock error; they are null where no other is left.
+    """
+    et = F.col("event_type")
+    sound = F.when(~F.col("clock_error"), F.struct("ts", "event_id", "event_type", "track_id"))
+    keys = ["user_id", "session_id"]
+    # Tracks are made distinct by a partial step per track, so that a session of any length stays small.
+    per_track = clean.groupBy(*keys, "track_id").agg(
+        F.min(sound["ts"]).alias("start_ts"), F.max(sound).alias("last"), F.count(F.lit(1)).alias("events"),
+        *(F.count(F.when(et.isin(*types), 1)).alias(name)
+          for name, types in (("plays", PLAY_TYPES), ("completes", ["complete"]), ("skips", ["skip"]))),
+    )
+    heard = F.when((F.col("plays") > 0) & F.col("track_id").isNotNull(), 1)
+    per_session = per_track.groupBy(*keys).agg(
+        F.min("start_ts").alias("start_ts"), F.max("last").alias("last"), F.count(heard).alias("tracks_played"),
+        *(F.sum(c).cast("bigint").alias(c) for c in ("events", "plays", "completes", "skips")),
+    )
+    return per_session.select(
+        *keys, "start_ts", F.col("last.ts").alias("end_ts"), F.col("last.event_type").alias("last_event_type"),
+        F.col("last.track_id").alias("last_track_id"), "events", "plays", "tracks_played", "completes", "skips",
+        F.when(F.col("plays") > 0, F.col("completes") / F.col("plays")).alias("share_completed"),
+    )
+
+
 def played_tracks(clean: DataFrame) -> DataFrame:
     """Distinct (user_id, track_id) of play and complete events with a track."""
     return (

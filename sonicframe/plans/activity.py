@@ -29,15 +29,26 @@ def clean_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.clean_events(raw, tracks)
 
 
+def unique_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean events without their flags, for jobs that need no catalogue join."""
+    return events.unique_events(tables.read_table(spark, tables_dir, "play_events"))
+
+
 def user_track_interactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Implicit-feedback row per (user, track), written as the training table."""
-    result = events.interactions(clean_event_table(spark, tables_dir))
+    result = events.interactions(unique_event_table(spark, tables_dir))
     return tables.persist_and_reload(result, out or scratch_location(spark, "user_track_interactions"))
 
 
 def track_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays, listeners, likes, skip rate and rank per track."""
-    return events.popularity(clean_event_table(spark, tables_dir))
+    return events.popularity(unique_event_table(spark, tables_dir), tables.read_table(spark, tables_dir, "raw_tracks"))
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """When each listening session began and ended, what was heard in it, and how it ended."""
+    result = events.sessions(clean_event_table(spark, tables_dir))
+    return tables.persist_and_reload(result, out or scratch_location(spark, "listening_sessions"))
 
 
 def track_files(vectors: DataFrame) -> DataFrame:
@@ -64,7 +75,7 @@ def taste_vectors(played: DataFrame, per_track: DataFrame) -> DataFrame:
 def user_taste_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's taste: the mean scaled feature vector of the distinct tracks they played."""
     idx = recommend.serving_index(spark, tables_dir)
-    played = events.played_tracks(clean_event_table(spark, tables_dir))
+    played = events.played_tracks(unique_event_table(spark, tables_dir))
     return taste_vectors(played, track_files(idx.vectors))
 
 
@@ -100,7 +111,7 @@ def recommend_from_taste(taste: DataFrame, played: DataFrame, vectors: DataFrame
 def activity_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Batch form of the real-time recommendations: nearest unplayed tracks to each user's taste."""
     idx = recommend.serving_index(spark, tables_dir)
-    played = events.played_tracks(clean_event_table(spark, tables_dir))
+    played = events.played_tracks(unique_event_table(spark, tables_dir))
     taste = taste_vectors(played, track_files(idx.vectors))
     return recommend_from_taste(taste, played, idx.vectors, k)
 
@@ -153,10 +164,10 @@ def als_recommend(spark: SparkSession, tables_dir: str, factors: int = 10, reg:
     if setting:
         chosen = spark.read.parquet(setting).first()
         factors, reg, alpha = int(chosen["factors"]), float(chosen["reg"]), float(chosen["alpha"])
-    inter = events.interactions(clean_event_table(spark, tables_dir))
-    obs = collaborative.observations(inter)
-    model = collaborative.fit(obs, factors, reg, alpha)
     location = out or scratch_location(spark, "als_recommend")
+    inter = events.interactions(unique_event_table(spark, tables_dir))
+    obs = tables.persist_and_reload(collaborative.observations(inter), os.path.join(location, "observations"))
+    model = collaborative.fit(obs, factors, reg, alpha)
     model.write().overwrite().save(os.path.join(location, "model"))
     recs = collaborative.recommend_unplayed(model, obs, k)
     return tables.persist_and_reload(recs, os.path.join(location, "recommendations"))

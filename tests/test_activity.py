@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from sonicframe.operators import evaluation, events, genres
+from sonicframe.operators import collaborative, evaluation, events, genres
 
 EV = ("event_id bigint, ts timestamp, received_at timestamp, user_id bigint, session_id bigint, track_id bigint, "
       "event_type string, ms_played bigint, device string, country string")
@@ -41,7 +41,7 @@ def test_interactions_and_popularity(spark):
     inter = {(r["user_id"], r["track_id"]): r for r in events.interactions(clean).collect()}
     assert (inter[(1, 2)]["plays"], inter[(1, 2)]["completes"], inter[(1, 2)]["skips"], inter[(1, 2)]["ms_played"]) == (2, 1, 1, 2000)
     assert sum(r["events"] for r in inter.values()) == 6
-    pop = {r["track_id"]: r for r in events.popularity(clean).collect()}
+    pop = {r["track_id"]: r for r in events.popularity(clean, tracks).collect()}
     assert (pop[2]["plays"], pop[2]["listeners"], pop[2]["likes"], pop[2]["skip_rate"], pop[2]["rank"]) == (2, 1, 1, 1 / 3, 1)
     assert (pop[3]["plays"], pop[3]["listeners"], pop[3]["rank"], pop[3]["in_catalog"]) == (2, 2, 2, False)
 
@@ -86,3 +86,27 @@ def test_evaluation_against_hand_computation(spark):
     assert abs(out[5]["ndcg"] - 1.0 / (1 + 1 / math.log2(3))) < 1e-12
     assert out[10]["precision"] == 2 / 10 and out[10]["recall"] == 1.0
     assert abs(out[10]["ndcg"] - (1 + 1 / math.log2(8)) / (1 + 1 / math.log2(3))) < 1e-12
+
+
+def test_sessions_with_clock_errors_and_ties(spark):
+    # Listening events made up for the test; all belong to session 1 of their user.
+    broken = dt.datetime(1970, 1, 1)
+    rows = [ev(1, 1, 2, "play"), ev(2, 1, 2, "complete"), ev(3, 1, None, "skip"), ev(4, 1, 3, "play", ts=broken),
+            ev(5, 2, 2, "like", ts=broken)]
+    tracks = spark.createDataFrame([(2,)], "track_id bigint")
+    found = {r["user_id"]: r for r in events.sessions(events.clean_events(spark.createDataFrame(rows, EV), tracks)).collect()}
+    one, two = found[1], found[2]
+    assert (one["start_ts"], one["end_ts"], one["last_event_type"], one["last_track_id"]) == (T0, T0, "skip", None)
+    assert (one["events"], one["plays"], one["tracks_played"], one["completes"], one["skips"]) == (4, 3, 2, 1, 1)
+    assert one["share_completed"] == 1 / 3
+    assert (two["start_ts"], two["last_event_type"], two["events"], two["share_completed"]) == (None, None, 1, None)
+
+
+def test_collaborative_recommendations_keep_large_ids(spark):
+    far = 2**40
+    pairs = [(far + u, far + t, 1 + (u * t) % 3) for u in range(6) for t in range(8) if (u + t) % 3]
+    obs = collaborative.observations(spark.createDataFrame(pairs, "user_id bigint, track_id bigint, plays bigint"))
+    recs = collaborative.recommend_unplayed(collaborative.fit(obs, 2, iterations=2), obs, k=2).collect()
+    played = {(u, t) for u, t, _ in pairs}
+    assert {r["user_id"] for r in recs} == {far + u for u in range(6)}
+    assert all(far <= r["track_id"] < far + 8 and (r["user_id"], r["track_id"]) not in played for r in recs)
