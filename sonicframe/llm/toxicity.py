@@ -76,16 +76,31 @@ class Models:
 
 
 class Curve:
-    """Logistic regression on standardised features, fitted by Newton steps with a small penalty."""
+    """Logistic regression on standardised features, fitted by Newton steps with a small penalty.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray) -> None:
+    Each row counts as ``rows`` rows. With one class only there is nothing to tell apart, and all texts get 0.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, rows: np.ndarray) -> None:
+        self.learned = len(np.unique(y)) == 2
+        if not self.learned:
+            return
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-9
         z, penalty = self._rows(x), np.r_[0.0, np.ones(x.shape[1])]
+
+        def loss(weights: np.ndarray) -> float:
+            at = z @ weights
+            return float(rows @ (np.logaddexp(0, at) - y * at) + penalty @ weights**2 / 2)
+
         self.weights = np.zeros(z.shape[1])
-        for _ in range(30):
+        for _ in range(50):
             p = self._squash(z)
-            slope = (z.T * (p * (1 - p))) @ z + np.diag(penalty + 1e-6)
-            self.weights -= np.linalg.solve(slope, z.T @ (p - y) + penalty * self.weights)
+            slope = (z.T * (rows * p * (1 - p))) @ z + np.diag(penalty + 1e-6)
+            step = np.linalg.solve(slope, z.T @ (rows * (p - y)) + penalty * self.weights)
+            before = loss(self.weights)
+            while loss(self.weights - step) > before and np.abs(step).max() > 1e-9:
+                step = step / 2
+            self.weights = self.weights - step
 
     def _rows(self, x: np.ndarray) -> np.ndarray:
         return np.c_[np.ones(len(x)), (x - self.mean) / self.scale]
@@ -94,7 +109,7 @@ class Curve:
         return 1 / (1 + np.exp(-np.clip(z @ self.weights, -30, 30)))
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        return self._squash(self._rows(x))
+        return self._squash(self._rows(x)) if self.learned else np.zeros(len(x))
 
 
 def _slot_counts(labelled: DataFrame) -> np.ndarray:
@@ -125,15 +140,16 @@ def _slot_counts(labelled: DataFrame) -> np.ndarray:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", curve_rows: int = 10_000) -> tuple[Models, Curve]:
-    """Fit both language models on all labelled rows, and the curve on at most ``curve_rows`` of them.
+    """Fit both language models on all labelled rows, and the curve on about ``curve_rows`` of them.
 
-    Rows whose label is not 0 or 1 are left out. The sample for the curve is drawn by hash, and
-    each of its texts is scored without its own counts. With one class only, all texts score 0.5.
+    Rows whose label is not 0 or 1 are left out. Half of the curve's sample is drawn from each class, so
+    that a rare class is in it too, and each text is scored without its own counts. With one class
+    only, all texts score 0.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64("*").alias("draw")
     )
-    models = Models(_slot_counts(rows))
+    models = Models(_slot_counts(rows.select("text", "label")))
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +158,19 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
             x = [shared.value.features(t, y) for t, y in zip(batch.column("text").to_pylist(), labels)]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(labels, pa.int32())], ["x", "y"])
 
-    found = _sample(rows, curve_rows).mapInArrow(run, "x array<double>, y int").toPandas()
-    if found["y"].nunique() < 2:
-        return models, Curve(np.zeros((2, 3)), np.array([0.0, 1.0]))
-    return models, Curve(np.array(found["x"].tolist()), found["y"].to_numpy())
+    sample, weights = _sample(rows, curve_rows // 2)
+    found = sample.mapInArrow(run, "x array<double>, y int").toPandas()
+    y = found["y"].to_numpy(dtype=np.int64)
+    return models, Curve(np.array(found["x"].tolist()).reshape(-1, 3), y, weights[y])
 
 
-def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows, chosen by a hash of the text."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("text", F.lit("curve")), F.lit(1_000_000)) < int(share * 1_000_000))
+def _sample(rows: DataFrame, most: int) -> tuple[DataFrame, np.ndarray]:
+    """About ``most`` rows of each class, chosen by their hash ``draw``, and how many rows one of class 0 or 1 stands for."""
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    shares = np.array([min(1.0, most / sizes.get(label, 1)) for label in (0, 1)])
+    first, second = (F.lit(int(share * (1 << 40))) for share in shares)
+    drawn = F.pmod("draw", F.lit(1 << 40)) < F.when(F.col("label") == 0, first).otherwise(second)
+    return rows.where(drawn).select("text", "label"), 1 / shares
 
 
 def score_toxicity(docs: DataFrame, fitted: tuple[Models, Curve], text_col: str = "text", score_col: str = "score") -> DataFrame:

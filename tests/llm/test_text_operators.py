@@ -205,7 +205,18 @@ def test_toxicity_is_learned_and_held_out(spark, docs, empty):
     scored = toxicity.score_toxicity(table.where(toxicity.held_out("doc_id")), fitted).collect()
     assert len(scored) > 80 and all((r["score"] >= 0.3) == (r["toxic"] == 1) for r in scored)
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_toxicity(docs, fitted).collect())
-    assert toxicity.fit_toxicity(empty.withColumn("toxic", F.lit(1)))[1](np.zeros((1, 3)))[0] == 0.5
+    assert toxicity.fit_toxicity(empty.withColumn("toxic", F.lit(1)))[1](np.zeros((1, 3)))[0] == 0
+
+
+def test_toxicity_with_rare_or_missing_classes(spark):
+    rng = random.Random(4)
+    texts = [(i, " ".join(_words(rng, 20) + (["dimwitted", "oaf"] if i % 500 == 0 else [])), int(i % 500 == 0)) for i in range(2000)]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    scored = toxicity.score_toxicity(table, toxicity.fit_toxicity(table, curve_rows=40)).collect()
+    assert all((r["score"] >= 0.3) == (r["toxic"] == 1) for r in scored)
+    for label in (0, 1):
+        fitted = toxicity.fit_toxicity(table.where(F.col("toxic") == label))
+        assert toxicity.score_toxicity(table, fitted).agg(F.max("score")).first()[0] < 0.3
 
 
 def test_license_scan_and_expressions(spark, docs, empty):
