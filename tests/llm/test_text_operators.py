@@ -208,6 +208,22 @@ def test_toxicity_is_learned_and_held_out(spark, docs, empty):
     assert toxicity.fit_toxicity(empty.withColumn("toxic", F.lit(1)))[1](np.zeros((1, 3)))[0] == 0
 
 
+def test_toxicity_counts_every_word_on_its_own(spark, docs):
+    # Made-up words of one stem whose 64-bit hashes share their lowest 20 bits.
+    toxic, ordinary = "cloudages", "cloudogak"
+    rng = random.Random(6)
+    texts = [(i, " ".join([*_words(rng, 20), ordinary if i % 4 else toxic]), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    fitted = toxicity.fit_toxicity(table)
+    scored = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table, fitted).collect()}
+    assert all((scored[i] >= 0.3) == (y == 1) for i, _, y in texts)
+    both = table.select("doc_id", "text").union(docs.select("doc_id", "text"))
+    all_common = sorted(r["score"] for r in toxicity.score_toxicity(both, fitted).collect())
+    for common in (0, 12):
+        joined = toxicity.score_toxicity(both, toxicity.fit_toxicity(table, common=common)).collect()
+        assert np.allclose(sorted(r["score"] for r in joined), all_common)
+
+
 def test_toxicity_with_rare_or_missing_classes(spark):
     rng = random.Random(4)
     texts = [(i, " ".join(_words(rng, 20) + (["dimwitted", "oaf"] if i % 500 == 0 else [])), int(i % 500 == 0)) for i in range(2000)]
