@@ -30,7 +30,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Remove lines that repeat earlier ones, and documents of which nothing is left."""
     cut = drop_repeated_lines(docs)
     changed = F.size("dropped_lines") > 0
-    kept = cut.where(~changed | (F.trim("text") != ""))
+    kept = cut.where(~changed | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

@@ -1,7 +1,8 @@
 """Near-duplicate lines: one line of each group of similar lines stays in the corpus.
 
 Lines are compared by their sets of 8-byte character shingles, which fit an integer each, so
-confirmed links rest on exact sets. Short lines are left alone: they repeat by chance.
+confirmed links rest on exact sets. A line of fewer bytes is one shingle, so it only equals its exact
+copies. Blank lines are left alone, as they only part the others.
 """
 
 from __future__ import annotations
@@ -29,19 +30,25 @@ def _line_id(line: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(line, digest_size=8).digest(), "little", signed=True)
 
 
-def _lines(text: str, min_chars: int) -> list[tuple[int, bytes]]:
-    """Number and lower-cased bytes of each line that is long enough to be compared."""
-    return [(n, x.encode().translate(LOWER_BYTES)) for n, x in enumerate(text.split("\n")) if len(x) >= min_chars]
+def _lines(text: str) -> list[tuple[int, bytes]]:
+    """Number and lower-cased bytes of each line that isn't blank."""
+    return [(n, x.encode().translate(LOWER_BYTES)) for n, x in enumerate(text.split("\n")) if x.strip()]
+
+
+def _filled(line: bytes) -> bytes:
+    """The line with at least one shingle; the byte that fills it up occurs in no text."""
+    return line.ljust(WIDTH, b"\xff")
 
 
 def _shingles(line: str) -> np.ndarray:
     """The distinct runs of 8 bytes of a lower-cased line, each as one mixed integer."""
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(line.encode(), np.uint8), WIDTH)
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(_filled(line.encode()), np.uint8), WIDTH)
     return np.unique(mix(np.ascontiguousarray(windows).view(np.uint64).reshape(-1)))
 
 
 def _all_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of many lines one after another, with repeats, and how many each line has."""
+    lines = [_filled(x) for x in lines]
     sizes = np.array([len(x) for x in lines])
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(lines), np.uint8), WIDTH)
     inside = np.ones(sizes.sum(), dtype=bool)
@@ -50,13 +57,13 @@ def _all_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), sizes - WIDTH + 1
 
 
-def _occurrences(rows: DataFrame, min_chars: int) -> DataFrame:
+def _occurrences(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [
                 (doc, n, _line_id(line))
                 for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist())
-                for n, line in _lines(text, min_chars)
+                for n, line in _lines(text)
             ]
             if found:
                 doc, line_no, line = zip(*found)
@@ -67,15 +74,15 @@ def _occurrences(rows: DataFrame, min_chars: int) -> DataFrame:
     return rows.mapInArrow(run, "doc bigint, line_no int, line bigint")
 
 
-def _distinct(batch: pa.RecordBatch, min_chars: int) -> dict[int, bytes]:
-    lines = {line for text in batch.column("text").to_pylist() for _, line in _lines(text, min_chars)}
+def _distinct(batch: pa.RecordBatch) -> dict[int, bytes]:
+    lines = {line for text in batch.column("text").to_pylist() for _, line in _lines(text)}
     return {_line_id(line): line for line in lines}
 
 
-def _banded(rows: DataFrame, min_chars: int) -> DataFrame:
+def _banded(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            if lines := _distinct(batch, min_chars):
+            if lines := _distinct(batch):
                 keys = MINHASH.keys(MINHASH.minima(*_all_shingles(list(lines.values()))))
                 ids = np.repeat(np.fromiter(lines, np.int64, len(lines)), MINHASH.bands)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(ids)], ["key", "id"])
@@ -83,10 +90,10 @@ def _banded(rows: DataFrame, min_chars: int) -> DataFrame:
     return rows.mapInArrow(run, "key bigint, id bigint")
 
 
-def _sets(rows: DataFrame, min_chars: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _sets(rows: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lines = _distinct(batch, min_chars)
+            lines = _distinct(batch)
             ids = np.fromiter(lines, np.int64, len(lines))
             ids = ids[wanted(ids)]
             if len(ids):
@@ -96,16 +103,16 @@ def _sets(rows: DataFrame, min_chars: int, wanted: Callable[[np.ndarray], np.nda
     return rows.mapInArrow(run, SET_SCHEMA)
 
 
-def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, percent: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """Lines to drop: (doc, lines), with ``doc`` the hash of a row's id and text and ``lines`` their numbers from 0."""
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.xxhash64(id_col, text).alias("doc"), F.col(id_col).alias("id"), text.alias("text"))
-    members = bucket_members(_banded(rows, min_chars), "line-buckets")
+    members = bucket_members(_banded(rows), "line-buckets")
     candidates = members.select("id").distinct()
-    sets = _sets(rows, min_chars, candidate_filter(candidates)).join(candidates, "id", "left_semi").dropDuplicates(["id"])
+    sets = _sets(rows, candidate_filter(candidates)).join(candidates, "id", "left_semi").dropDuplicates(["id"])
     groups = link_groups(members, persist_and_reload(sets, scratch_location(spark, "line-sets")), percent, _shingles)
-    places = persist_and_reload(_occurrences(rows, min_chars), scratch_location(spark, "line-places"))
+    places = persist_and_reload(_occurrences(rows), scratch_location(spark, "line-places"))
     grouped = places.join(groups.withColumnRenamed("id", "line"), "line", "left")
     grouped = grouped.join(rows.select("doc", "id").distinct(), "doc").select(
         "doc", "line_no", F.coalesce("component", "line").alias("line"), F.struct("id", "doc", "line_no").alias("place")
@@ -115,18 +122,16 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int,
     return extra.groupBy("doc").agg(F.collect_set("line_no").alias("lines"))
 
 
-def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40, percent: int = 75
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """Remove near-duplicate lines: all rows and columns, with shorter texts and ``dropped_lines``.
 
-    Lines of at least ``min_chars`` characters are linked when the Jaccard similarity of their
-    character shingles reaches ``percent`` / 100 (A-Z count as a-z). Of each connected group the
+    Lines that aren't blank are linked when the Jaccard similarity of their character shingles
+    reaches ``percent`` / 100 (A-Z count as a-z). Of each connected group the
     line of the smallest id, then the first in its text, stays; a null id comes first.
     ``dropped_lines`` lists the removed line numbers from 0 and is empty where nothing was removed;
     such texts stay as they are, null ones too. Rows that repeat id and text lose the same lines.
     """
-    extra = repeated_lines(docs, id_col, text_col, min_chars, percent)
+    extra = repeated_lines(docs, id_col, text_col, percent)
     doc = F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")))
     joined = docs.select("*", doc.alias("_doc")).join(extra.select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines")), "_doc", "left")
     kept = F.filter(F.split(text_col, "\n", -1), lambda _, n: ~F.array_contains("_lines", n))

@@ -174,13 +174,20 @@ def test_repeated_lines_leave_one_copy(spark, docs, empty):
     close = line.replace("ferry", "Ferry").replace("another", "another,")
     rows = [(1, f"first own line of text, long enough to be compared\n{line}"), (2, f"{close}\nshort\nshort"), (3, line), (4, None), (5, "short\n\nshort\n")]
     out = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert [out[i]["dropped_lines"] for i in range(1, 6)] == [[], [0], [0], [], []]
-    assert [out[i]["text"] for i in range(1, 6)] == [rows[0][1], "short\nshort", "", None, rows[4][1]]
+    assert [out[i]["dropped_lines"] for i in range(1, 6)] == [[], [0, 2], [0], [], [0, 2]]
+    assert [out[i]["text"] for i in range(1, 6)] == [rows[0][1], "short", "", None, "\n"]
     cut = line_dedup.drop_repeated_lines(docs)
     assert cut.count() == docs.count() and cut.columns == [*docs.columns, "dropped_lines"]
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_are_compared_too(spark):
+    rows = [(1, "Released under the MIT License.\n}\n é\nab"), (2, "released under the MIT License\n}\n\n  \nabc"), (3, " é\nabc\nown words")]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r["dropped_lines"] for r in out] == [[], [0, 1], [0, 1]]
+    assert [r["text"] for r in out] == [rows[0][1], "\n  \nabc", "own words"]
+
+
 def test_fingerprints_estimate_weighted_similarity(docs, rows, empty):
     out = fingerprints.compare_with_next(docs).collect()
     ordered = sorted(rows, key=lambda r: (_key(r[0]), r[1].encode()))
