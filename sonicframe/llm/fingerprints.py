@@ -1,9 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text's terms are its word shingles, weighted by how often they occur. For each of the samples,
-every term draws gamma-distributed values that depend on the term alone, and the term with the
-smallest draw for its weight is the sample. Two texts agree in a sample with a probability equal to
-their generalised Jaccard similarity (sum of smaller weights over sum of larger ones).
+every occurrence of a term (its first, its second and so on) draws a number that depends on the term,
+the occurrence and the sample alone, and the smallest draw is the sample. Two texts agree in a sample
+with a probability equal to their generalised Jaccard similarity (sum of smaller weights over sum of
+larger ones), however long they are.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from sonicframe.llm.text import LOWER_BYTES, mix, shingles, slices, word_hashes
 
 SAMPLES = 128
-#: Terms share this many sets of draws. Two different terms get the same ones once in 16,384 pairs;
-#: the sample still names the term itself, so this doesn't count as agreement.
-DRAWS = 1 << 14
+#: So many occurrences draw at a time, which fits the processor's cache.
+PIECE = 1024
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Sampler:
@@ -29,10 +30,8 @@ class Sampler:
     def __init__(self, samples: int = SAMPLES, seed: int = 7) -> None:
         rng = np.random.default_rng(seed)
         self.samples = samples
-        self.rate = rng.gamma(2.0, 1.0, (DRAWS, samples)).astype(np.float32)
-        self.shift = rng.random((DRAWS, samples), dtype=np.float32)
-        self.cost = np.log(rng.gamma(2.0, 1.0, (DRAWS, samples))).astype(np.float32)
-        self.once = self.cost - self.rate * (1 - self.shift)  # the draw of a term that occurs once
+        self.factors = rng.integers(0, 1 << 64, (samples, 1), dtype=np.uint64) | np.uint64(1)
+        self.offsets = rng.integers(0, 1 << 64, (samples, 1), dtype=np.uint64)
 
     def fingerprint(self, text: str) -> np.ndarray:
         """One 16-bit mark per sample. All texts without words share a fingerprint of their own."""
@@ -40,29 +39,16 @@ class Sampler:
         if not len(words):
             return np.zeros(self.samples, dtype=np.uint16)
         # Four start marks give every word a shingle, so that short texts have several terms too.
-        terms, counts = np.unique(shingles(np.concatenate((np.arange(1, 5, dtype=np.uint64), words)), 5), return_counts=True)
-        best = np.full(self.samples, np.inf, dtype=np.float32)
-        marks = np.zeros(self.samples, dtype=np.uint64)
-        columns = np.arange(self.samples)
-        order = np.argsort(counts, kind="stable")
-        terms, counts = terms[order], counts[order]
-        ones = np.searchsorted(counts, 2)
-        for start in (*range(0, ones, 4096), *range(ones, len(terms), 4096)):
-            end = min(start + 4096, ones if start < ones else len(terms))
-            slot = (terms[start:end] >> np.uint64(50)).astype(np.int64)
-            if start < ones:
-                draw, level = self.once[slot], None
-            else:
-                rate, shift = self.rate[slot], self.shift[slot]
-                level = np.floor(np.log(counts[start:end, None].astype(np.float32)) / rate + shift)
-                draw = self.cost[slot] - rate * (level - shift + 1)
-            least = draw.argmin(axis=0)
-            value = draw[least, columns]
-            better = value < best
-            best[better] = value[better]
-            at = level[least, columns].astype(np.int64).astype(np.uint64) if level is not None else np.uint64(0)
-            marks = np.where(better, mix(terms[start:end][least] + at * np.uint64(0x9E3779B97F4A7C15)), marks)
-        return ((marks >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
+        terms = np.sort(shingles(np.concatenate((np.arange(1, 5, dtype=np.uint64), words)), 5))
+        place = np.arange(len(terms))
+        first = np.maximum.accumulate(np.where(np.r_[True, terms[1:] != terms[:-1]], place, 0))
+        occurrences = mix(terms + (place - first).astype(np.uint64) * _STEP)
+        least = np.full(self.samples, np.iinfo(np.uint64).max)
+        for start in range(0, len(occurrences), PIECE):
+            draws = self.factors * occurrences[start : start + PIECE]
+            draws += self.offsets
+            np.minimum(least, draws.min(axis=1), out=least)
+        return ((mix(least) >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

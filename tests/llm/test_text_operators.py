@@ -204,6 +204,16 @@ def test_fingerprints_estimate_weighted_similarity(docs, rows, empty):
     assert abs(fingerprints.likeness(sampler.fingerprint("z " * 99), sampler.fingerprint("z " * 49)) - 49 / 99) < 0.05
 
 
+def test_fingerprints_of_very_long_texts():
+    words = [f"w{i}" for i in range(400_000)]
+    other = [f"v{i}" for i in range(200_000)]
+    a = " ".join(words + words[:20_000])
+    b = " ".join(words[:200_000] + other + words[:20_000])
+    sampler = fingerprints.Sampler(samples=1024)
+    # Of 420,000 shingles each, 220,000 are shared, 20,000 of them as second occurrences.
+    assert abs(fingerprints.likeness(sampler.fingerprint(a), sampler.fingerprint(b)) - 220 / 620) < 0.05
+
+
 def test_toxicity_is_learned_and_held_out(spark, docs, empty):
     rng = random.Random(9)
     texts = [(i, " ".join(_words(rng, 60) + (["dimwitted", "oaf"] if i % 8 == 0 else [])), int(i % 8 == 0)) for i in range(600)]
