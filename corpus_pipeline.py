@@ -14,7 +14,7 @@ from sonicframe.llm import queries
 from sonicframe.llm.line_dedup import drop_repeated_lines
 from sonicframe.llm.mixing import mix_documents
 from sonicframe.llm.near_dedup import drop_near_duplicates
-from sonicframe.llm.piece_codec import encode_documents
+from sonicframe.llm.piece_codec import decode_documents, encode_documents
 from sonicframe.llm.toxicity import score_toxicity
 from sonicframe.session import scratch_location, ship_package
 from sonicframe.sources.tables import persist_and_reload, table_path
@@ -45,8 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The remaining documents as SentencePiece ids."""
-    return encode_documents(docs, queries.tokenizer_file("piece_bpe_32k.model"))
+    """The remaining documents as SentencePiece ids, and the text that these give back."""
+    model = queries.tokenizer_file("piece_bpe_32k.model")
+    return decode_documents(encode_documents(docs, model), model)
 
 
 STAGES = [

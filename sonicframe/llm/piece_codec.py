@@ -65,7 +65,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
 
 
 def decode_documents(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """(id, text) from the ids; null counts as no ids, which give an empty text.
+    """(id, ids, text) with the text decoded from the ids; null counts as no ids, which give an empty text.
 
     Texts come back exactly, but for the character U+2581, which the format uses for spaces.
     """
@@ -76,7 +76,7 @@ def decode_documents(encoded: DataFrame, model_file: str, id_col: str = "doc_id"
         codec = Codec(model_file)
         for batch in slices(batches):
             texts = [codec.decode(ids.values.to_numpy()) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.select(["id", "ids"]).columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
-    out = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text string")
-    return out.withColumnRenamed("id", id_col)
+    out = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, text string")
+    return out.withColumnsRenamed({"id": id_col, "ids": ids_col})

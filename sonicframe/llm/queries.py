@@ -52,8 +52,9 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids."""
-    return piece_codec.encode_documents(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+    """Every document as SentencePiece ids, and the text that these give back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return piece_codec.decode_documents(piece_codec.encode_documents(documents(spark, tables_dir), model), model)
 
 
 def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

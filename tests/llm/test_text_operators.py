@@ -169,6 +169,15 @@ def test_pieces_and_their_counts_are_those_of_the_library(docs, rows, empty):
     assert piece_codec.encode_documents(empty, model).count() == token_counts.count_tokens(empty, model).count() == 0
 
 
+def test_encoded_documents_come_with_their_decoded_text(spark, docs, rows, tmp_store):
+    from sonicframe.llm import queries
+
+    docs.write.parquet(tmp_store + "/documents.parquet")
+    out = queries.piece_ids(spark, tmp_store).collect()
+    assert sorted(r["text"] for r in out) == sorted(t for _, t in rows)
+    assert all(bool(r["ids"]) == bool(r["text"]) for r in out)
+
+
 def test_repeated_lines_leave_one_copy(spark, docs, empty):
     line = "the harbor lights went out one after another while the ferry waited"
     close = line.replace("ferry", "Ferry").replace("another", "another,")
