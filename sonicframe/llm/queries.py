@@ -1,7 +1,7 @@
 """The operators of this package applied to whole tables, as functions of (spark, tables_dir).
 
-``tables_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and
-``labels.parquet`` (doc_id, toxic). Tokenizer files come from the folder in TOKENIZER_DIR.
+``tables_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet``
+(doc_id, toxic) and ``embeddings.parquet`` (vec_id, embedding). Tokenizer files come from the folder in TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe.llm import (
-    exact_dedup, fingerprints, licenses, line_dedup, mixing, near_dedup, piece_codec, token_counts, token_files, toxicity,
+    bit_sliced_search, exact_dedup, fingerprints, licenses, line_dedup, mixing, near_dedup, piece_codec, pivot_clusters, token_counts,
+    token_files, toxicity,
 )
 from sonicframe.session import scratch_location, ship_package
-from sonicframe.sources.tables import table_path
+from sonicframe.sources.tables import persist_and_reload, table_path
 
 #: Texts with more tokens than this do not fit one training sequence.
 TOKEN_LIMIT = 4096
@@ -102,3 +103,19 @@ def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents stay so that sources, languages and topics have their target shares?"""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     return mixing.mix_documents(docs).drop("text", "n_chars")
+
+
+def embedding_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which 20 vectors have the largest inner product with every twentieth one?"""
+    ship_package(spark)
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    index = persist_and_reload(bit_sliced_search.build_index(vectors), scratch_location(spark, "bit-sliced-index"))
+    return bit_sliced_search.search(index, vectors.where("vec_id % 20 = 0"), k=20).withColumnRenamed("id", "vec_id")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Into which eight clusters do the embeddings fall, and how tight are they?"""
+    ship_package(spark)
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    found = pivot_clusters.cluster_vectors(vectors, clusters=8, rounds=10)
+    return found.withColumnRenamed("id", "vec_id").drop("centroid")
