@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sonicframe.functions import paths
-from sonicframe.operators import collaborative, evaluation, events, genres, neighbors
+from sonicframe.operators import artists, collaborative, evaluation, events, genres, neighbors, next_tracks
 from sonicframe.plans import recommend
 from sonicframe.session import scratch_location
 from sonicframe.sources import tables
@@ -51,6 +51,22 @@ def listening_sessions(spark: SparkSession, tables_dir: str, out: str | None = N
     return tables.persist_and_reload(result, out or scratch_location(spark, "listening_sessions"))
 
 
+def session_aware_recommend(spark: SparkSession, tables_dir: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """What each user may want to play next in the current session, written as a table."""
+    clean = tables.persist_and_reload(clean_event_table(spark, tables_dir), scratch_location(spark, "clean_events"))
+    return tables.persist_and_reload(next_tracks.recommend_next(clean, k), out or scratch_location(spark, "next_tracks"))
+
+
+def similar_artists(spark: SparkSession, tables_dir: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """The artists that share most of each artist's listeners; the merged artist ids are stored beside them."""
+    location = out or scratch_location(spark, "similar_artists")
+    tracks = tables.read_table(spark, tables_dir, "raw_tracks")
+    merged = artists.merge_artists(tables.read_table(spark, tables_dir, "raw_artists"), tracks)
+    merged = tables.persist_and_reload(merged, os.path.join(location, "artist_ids"))
+    found = artists.similar_artists(unique_event_table(spark, tables_dir), tracks, merged, k)
+    return tables.persist_and_reload(found, os.path.join(location, "similar"))
+
+
 def track_files(vectors: DataFrame) -> DataFrame:
     """Index files mapped to track ids (numeric stems); several files of one id keep the smallest."""
     keyed = vectors.withColumn("track_id", paths.track_id_of_name("file")).where(F.col("track_id").isNotNull())

@@ -16,7 +16,7 @@ from sonicframe.functions import paths
 from sonicframe.operators import catalog, features, index, neighbors, scaling
 from sonicframe.operators import lsh as lsh_ops
 from sonicframe.session import scratch_location
-from sonicframe.sources import tables
+from sonicframe.sources import document_export, feature_store, tables
 
 K = 5
 
@@ -38,6 +38,23 @@ def feature_doc_validation(spark: SparkSession, tables_dir: str, out: str | None
     return clean.unionByName(rejected)
 
 
+def feature_collection_import(spark: SparkSession, export: str, out: str | None = None) -> DataFrame:
+    """Load a document store's JSON export (a folder of text files) as a feature store for the jobs here.
+
+    Under ``out``: ``feature_docs.parquet``, the collection as these jobs read it; ``rejects``, the text of
+    lines that are not feature documents; and ``counts``, the number of lines, documents and rejects.
+    """
+    location = out or scratch_location(spark, "feature_collection")
+    found = document_export.read_export(spark, export)
+    rejects = tables.persist_and_reload(found.rejects, os.path.join(location, "rejects"))
+    feature_store.write_features(found.documents, tables.table_path(location, "feature_docs"), mode="overwrite")
+    stored = index.read_docs(spark, location)
+    numbers = [(spark.read.text(export).count(), stored.count(), rejects.count())]
+    counts = spark.createDataFrame(numbers, "lines bigint, documents bigint, rejects bigint")
+    tables.write_table(counts, os.path.join(location, "counts"))
+    return stored
+
+
 def feature_doc_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One document per file (the earliest insert), written as the deduplicated store."""
     result = features.dedup(_docs(spark, tables_dir))
