@@ -126,6 +126,13 @@ def corpus_vectors(docs: DataFrame) -> DataFrame:
     return out.where(~arrays.has_nan("vector"))
 
 
+def newest_vectors(docs: DataFrame) -> DataFrame:
+    """One vector per file: that of its largest-``_id`` document whose matrices and vector are usable."""
+    vecs = mean_vectors(docs).where(~arrays.has_nan("vector"))
+    last = vecs.groupBy("file").agg(F.max_by(F.struct("_id", "vector"), F.col("_id")).alias("d"))
+    return last.select("file", "d._id", "d.vector")
+
+
 def coefficient_profiles(docs: DataFrame) -> DataFrame:
     """22-value profile per file from its smallest-``_id`` valid document.
 

@@ -1,8 +1,9 @@
 """Approximate-search jobs over a stored random-projection hash index.
 
 The stored hash index lives in one folder: ``projections`` (hash_table, u), ``params``
-(bucket_length), ``bounds`` (scaler), ``index`` (scaled vectors) and ``buckets`` (file, hash_table,
-bucket). Fitting overwrites an earlier index in the same folder; queries reload it.
+(bucket_length, parts), ``bounds`` (scaler) and ``files``, a merged table with each file's scaled vector
+and buckets. Fitting replaces an earlier index in the same folder, and adding documents changes only
+the parts of ``files`` they fall in. Queries reload it.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from sonicframe.functions import paths
 from sonicframe.operators import index as index_ops
-from sonicframe.operators import catalog, lsh, neighbors
+from sonicframe.operators import catalog, features, lsh, neighbors, scaling
 from sonicframe.plans import recommend
 from sonicframe.session import path_exists, scratch_location
-from sonicframe.sources import tables
+from sonicframe.sources import merged_table, tables
 
 BUCKET_LENGTH = 0.1
 NUM_TABLES = 5
@@ -31,27 +32,91 @@ def fit_hash_index(
     bucket_length: float = BUCKET_LENGTH,
     num_tables: int = NUM_TABLES,
     seed: int = PROJECTION_SEED,
+    parts: int | None = None,
 ) -> None:
     """Build the scaled index, draw projections once, hash every vector and store it all (overwrite)."""
+    parts = parts or PARTS
     built = index_ops.build(index_ops.read_docs(spark, tables_dir))
-    stored = index_ops.store(built, location)
-    dim = len(stored.bounds.collect())
+    tables.write_table(built.bounds, os.path.join(location, "bounds"))
+    dim = spark.read.parquet(os.path.join(location, "bounds")).count()
     projections = lsh.draw_projections(spark, max(dim, 1), num_tables, seed)
-    tables.write_table(projections, os.path.join(location, "projections"))
-    spark.createDataFrame([(float(bucket_length),)], "bucket_length double").write.mode("overwrite").parquet(
-        os.path.join(location, "params")
+    merged_table.merge(
+        _hashed(built.vectors, lsh.collect_projections(projections), bucket_length), os.path.join(location, "files"), _part(parts), HASHED
     )
-    proj = lsh.collect_projections(spark.read.parquet(os.path.join(location, "projections")))
-    buckets = lsh.hash_vectors(stored.vectors, proj, bucket_length)
-    tables.write_table(buckets, os.path.join(location, "buckets"))
+    params = spark.createDataFrame([(float(bucket_length), parts)], "bucket_length double, parts int")
+    tables.write_table(params, os.path.join(location, "params"))
+    tables.write_table(projections, os.path.join(location, "projections"))
+
+
+HASHED = "file string, _id string, vector array<double>, scaled array<double>, buckets array<struct<hash_table: int, bucket: bigint>>"
+#: Parts of the table of files; more for an index of billions.
+PARTS = 16
+
+
+def _part(parts: int):
+    return F.pmod(F.xxhash64("file"), F.lit(parts))
+
+
+def _hashed(vectors: DataFrame, projections: list, bucket_length: float) -> DataFrame:
+    """Index rows with their bucket in every hash table."""
+    buckets = [F.struct(F.lit(j).alias("hash_table"), b.alias("bucket")) for j, b in lsh.bucket_columns("scaled", projections, bucket_length)]
+    return vectors.select("file", "_id", "vector", "scaled", F.array(*buckets).alias("buckets"))
 
 
 def load_hash_index(spark: SparkSession, location: str):
-    idx = index_ops.load(spark, location)
+    """The stored index, its projections and bucket length, and ``file, hash_table, bucket``."""
+    files = merged_table.read(spark, os.path.join(location, "files"), HASHED)
+    bounds = spark.read.schema(index_ops.BOUNDS_SCHEMA).parquet(os.path.join(location, "bounds"))
     proj = lsh.collect_projections(spark.read.parquet(os.path.join(location, "projections")))
     bucket_length = spark.read.parquet(os.path.join(location, "params")).first()["bucket_length"]
-    buckets = spark.read.schema("file string, hash_table int, bucket bigint").parquet(os.path.join(location, "buckets"))
-    return idx, proj, float(bucket_length), buckets
+    buckets = files.select("file", F.explode("buckets").alias("b")).select("file", "b.hash_table", "b.bucket")
+    return index_ops.TrackIndex(files.drop("buckets"), bounds), proj, float(bucket_length), buckets
+
+
+def add_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Hash feature documents into the stored index with its own bounds and projections, without refitting.
+
+    The newest usable document of each file replaces what the index has of that file. Returns the updated
+    index beside the earlier one: ``file, hash_table, _id, status, bucket, previous_bucket, changed``. The
+    files that changed bucket are also written to a new folder of ``changes``.
+    """
+    where = os.path.join(location, "files")
+    stored, projections, bucket_length, _ = load_hash_index(spark, location)
+    lo, hi = scaling.minmax_bounds(stored.bounds)
+    newest = features.newest_vectors(docs).withColumn("scaled", scaling.minmax_scale("vector", lo, hi))
+    added = tables.persist_and_reload(_hashed(newest, projections, bucket_length), scratch_location(spark, "added_hashes"))
+
+    before = merged_table.read(spark, where, HASHED)
+    old, new = before.select("file", F.struct("_id", "buckets").alias("old")), added.select("file", F.struct("_id", "buckets").alias("new"))
+    both = old.join(new, "file", "full").withColumn("now", F.coalesce("new", "old"))
+    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "kept").otherwise("rehashed")
+    # both lists hold the same tables in the same order
+    pairs = F.when(F.col("old").isNull(), F.transform("now.buckets", lambda b: F.struct(b.alias("b"), F.lit(None).cast("bigint").alias("previous")))).otherwise(
+        F.zip_with("now.buckets", "old.buckets", lambda b, o: F.struct(b.alias("b"), o["bucket"].alias("previous")))
+    )
+    report = both.select("file", F.col("now._id").alias("_id"), status.alias("status"), F.explode(pairs).alias("p")).select(
+        "file", "p.b.hash_table", "_id", "status", "p.b.bucket", F.col("p.previous").alias("previous_bucket"),
+        F.coalesce(F.col("p.b.bucket") != F.col("p.previous"), F.lit(False)).alias("changed"),
+    )
+    report = tables.persist_and_reload(report, scratch_location(spark, "hash_report"))
+    parts = spark.read.parquet(os.path.join(location, "params")).first()["parts"]
+    merged_table.merge(
+        added, where, _part(parts), HASHED, lambda kept, rows: kept.join(rows.select("file"), "file", "left_anti").unionByName(rows)
+    )
+    number = merged_table.snapshot(spark, where)[0]
+    tables.write_table(report.where("changed"), os.path.join(location, "changes", str(number)))
+    return report
+
+
+def lsh_index_incremental(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Add the documents that arrived after the feature store was hashed, and tell which files moved.
+
+    ``location`` names a stored index; without it, one is built over the stored documents first.
+    """
+    if location is None or not path_exists(spark, os.path.join(location, "projections")):
+        location = location or scratch_location(spark, "lsh_index")
+        fit_hash_index(spark, tables_dir, location)
+    return add_documents(spark, tables.read_table(spark, tables_dir, "feature_docs_added"), location)
 
 
 _STORED_HASH_INDEXES: dict[tuple, str] = {}

@@ -101,6 +101,7 @@ TABLES = {
     "raw_tracks": RAW_TRACKS,
     "audio_files": AUDIO_FILES,
     "feature_docs": FEATURE_DOCS,
+    "feature_docs_added": FEATURE_DOCS,
     "feature_messages": TOPIC,
     "audio_messages": TOPIC,
     "play_events": PLAY_EVENTS,

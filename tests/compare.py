@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("genres", "raw_artists", "raw_tracks", "audio_files", "feature_docs", "feature_messages",
+TABLES = ("genres", "raw_artists", "raw_tracks", "audio_files", "feature_docs", "feature_docs_added", "feature_messages",
           "audio_messages", "play_events")
 
 

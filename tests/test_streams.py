@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sonicframe.operators import events
 from sonicframe.plans import streams
-from sonicframe.streaming import buffers, messages
+from sonicframe.streaming import buffers, listening, messages
 from sonicframe.sources import tables
 
 TOPIC = "topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, key binary, value binary"
@@ -104,6 +104,32 @@ def test_event_ingest_stream_equals_batch_across_restarts(spark, sf001, tmp_stor
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+EVENTS = (
+    # made up: event 1 comes again as another user's, event 2 as another track, event 3 as a skip
+    [(1, 5, 7, 10, "play"), (2, 5, 7, 11, "play"), (3, 5, 8, 12, "complete"), (4, 5, 8, 10, "like")],
+    [(1, 3, 8, 13, "play"), (2, 3, 7, 14, " PLAY"), (3, 3, 8, 12, "skip"), (4, 9, 8, 10, "play"), (2_000_001, 5, 9, 10, "play"), (5, 1, 9, 10, "?")],
+)
+
+
+def _arrival(spark, rows):
+    day = dt.datetime(2026, 4, 1)
+    full = [(e, day, day + dt.timedelta(hours=h), user, 1, track, kind, None, "x", None) for e, h, user, track, kind in rows]
+    return spark.createDataFrame(full, tables.schemas.PLAY_EVENTS)
+
+
+@pytest.mark.parametrize("order", [[0, 1], [1, 0], [0, 0, 1, 1, 0]], ids=["in order", "reversed", "repeated"])
+def test_plays_follow_the_first_delivery_of_an_event(spark, tmp_store, order):
+    rewritten = []
+    for i in order:
+        known = events.unique_events(_arrival(spark, EVENTS[i]))
+        listening.merge_plays(known, tmp_store)
+        rewritten.append(listening.merge_events(known, tmp_store))
+    everyone = spark.createDataFrame([(7,), (8,), (9,)], "user_id bigint")
+    assert {tuple(r) for r in listening.played_tracks(everyone, tmp_store).collect()} == {(7, 14), (8, 13), (9, 10)}
+    assert listening.stored_events(spark, tmp_store).count() == 5
+    assert rewritten[order.index(0)] == [0] and rewritten[order.index(1)] == [0, 2]
+
+
 def test_feature_stream_parse_equals_batch(spark, sf001, tmp_store):
     got = streams.feature_stream_parse(spark, sf001, tmp_store)
     want = messages.parse_feature_messages(tables.read_table(spark, sf001, "feature_messages")).drop("value")
@@ -128,6 +154,26 @@ def test_knn_consumer_emits_once_per_partition(spark, sf001, tmp_store):
     assert again.count() == len(rows)
 
 
+def test_activity_stream_corrects_recommendations(spark, sf0001, tmp_store):
+    """Half of the events are delivered again, earlier and with another track or user."""
+    from sonicframe.plans import activity
+
+    once = tables.read_table(spark, sf0001, "play_events")
+    tracks = [r[0] for r in once.select("track_id").where("track_id is not null").distinct().limit(7).collect()]
+    other = once.where("event_id % 2 = 0").withColumn("received_at", F.expr("received_at - interval 1 hour"))
+    other = other.withColumn("track_id", F.array(*map(F.lit, tracks))[F.pmod(F.col("event_id"), F.lit(7)).cast("int")])
+    other = other.withColumn("user_id", F.when(F.col("event_id") % 3 == 0, F.col("user_id") + 1).otherwise(F.col("user_id")))
+    for i, part in enumerate((once, other)):
+        part.coalesce(1).write.parquet(f"{tmp_store}/split/play_events-{i}.parquet")
+    once.unionByName(other).write.parquet(f"{tmp_store}/split/play_events.parquet")
+    for name in ("feature_docs", "raw_tracks"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), f"{tmp_store}/split")
+    got = streams.activity_recommend_stream(spark, f"{tmp_store}/split", 5, f"{tmp_store}/out", 1, events_file="play_events-*.parquet")
+    want = activity.activity_recommendations(spark, f"{tmp_store}/split", 5)
+    key = ["user_id", "rank", "file"]
+    assert got.select(*key).exceptAll(want.select(*key)).count() == want.select(*key).exceptAll(got.select(*key)).count() == 0 < got.count()
+
+
 def test_activity_stream_equals_batch_across_batches(spark, sf001, tmp_store):
     from sonicframe.plans import activity
 
