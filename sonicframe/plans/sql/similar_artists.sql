@@ -4,10 +4,11 @@ f AS (SELECT name, min(artist_id) AS merged_id FROM a WHERE name <> '' GROUP BY
 ids AS (
   SELECT artist_id, coalesce(merged_id, artist_id) AS merged_id
   FROM (SELECT artist_id FROM a UNION SELECT artist_id FROM raw_tracks) LEFT JOIN a USING (artist_id) LEFT JOIN f USING (name)
-), l AS (
+), k AS (SELECT *, lower(trim(event_type)) AS kind FROM play_events WHERE kind IN ('play', 'complete', 'skip', 'pause', 'like', 'seek')),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM k) WHERE rn = 1),
+l AS (
   SELECT DISTINCT merged_id AS artist, user_id
-  FROM play_events JOIN raw_tracks USING (track_id) JOIN ids USING (artist_id)
-  WHERE lower(trim(event_type)) IN ('play', 'complete')
+  FROM d JOIN (SELECT track_id, artist_id FROM raw_tracks) USING (track_id) JOIN ids USING (artist_id) WHERE kind IN ('play', 'complete')
 ), n AS (SELECT artist, count(*) AS n FROM l GROUP BY artist),
 p AS (
   SELECT x.artist, y.artist AS other, count(*) AS shared FROM l x JOIN l y USING (user_id) WHERE x.artist <> y.artist GROUP BY ALL

@@ -187,6 +187,20 @@ def test_activity_stream_equals_batch_across_batches(spark, sf001, tmp_store):
     assert got.select("user_id", "rank", "file").exceptAll(want.select("user_id", "rank", "file")).count() == 0
 
 
+def test_audio_messages_with_long_and_odd_texts(spark):
+    """Types are read from a shortened message, names and bytes from the whole one."""
+    name = 'a "quoted" \\ name \u00e9\n' * 30 + ".mp3"
+    blob = bytes(range(256)) * 40
+    sent = spark.createDataFrame([(name, bytearray(blob)), ("empty.mp3", bytearray())], "file_name string, content binary")
+    odd = ['{"file_name": "n", "audio_data": 5}', '{"file_name": "n", "audio_data": {"a": "%s"}}' % ("x" * 500), '{"file_name": "%s"}' % ("n" * 500),
+           '{"file_name": "n", "audio_data": "%s\u0100"}' % ("x" * 500), '{"file_name": "n", "audio_data": "%s' % ("x" * 500)]
+    values = [bytes(r[0]) for r in sent.select(messages.audio_message()).collect()] + [v.encode() for v in odd]
+    got = messages.parse_audio_messages(spark.createDataFrame(topic_rows(values), TOPIC)).orderBy("offset").collect()
+    assert [(r["file_name"], r["content"] and bytes(r["content"])) for r in got[:1]] == [(name, blob)] and got[1]["n_bytes"] == 0
+    assert [r["error"] for r in got] == [None, None, "missing_audio_data", "missing_audio_data", "missing_audio_data", "not_latin1", "bad_json"]
+    assert got[4]["file_name"] == "n" * 500
+
+
 def test_folder_publisher_paces_and_round_trips(spark, tmp_store):
     src = os.path.join(tmp_store, "corpus", "000")
     os.makedirs(src)
