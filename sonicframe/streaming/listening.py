@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe.operators import events
-from sonicframe.sources import merged_table
+from sonicframe.session import scratch_location
+from sonicframe.sources import merged_table, tables
 
 EVENT_SCHEMA = (
     "event_id bigint, ts timestamp, received_at timestamp, user_id bigint, session_id bigint, track_id bigint, "
@@ -62,6 +63,7 @@ def merge_plays(batch: DataFrame, location: str) -> DataFrame:
     rows = now.select("user_id", "event_id", "received_at", played.alias("track_id"))
     moved = earlier.select("event_id", F.col("user_id").alias("was")).join(rows, "event_id").where("was <> user_id")
     rows = rows.unionByName(moved.select(F.col("was").alias("user_id"), "event_id", "received_at", F.lit(None).cast("bigint").alias("track_id")))
+    rows = tables.persist_and_reload(rows, scratch_location(batch.sparkSession, "plays_of_batch"))
     merged_table.merge(rows, os.path.join(location, "plays"), user_part(), PLAY_SCHEMA, _first_delivery)
     return rows.select("user_id").distinct()
 
