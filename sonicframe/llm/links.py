@@ -1,9 +1,9 @@
 """From band keys to groups of similar items, without listing all pairs of a crowded bucket.
 
 Items that share a band key are candidates. First, each item is compared with a few centres of its
-buckets, for some rounds with other centres each time; a large group of copies falls into one
-component this way at the cost of a few comparisons per item. Then only pairs whose items
-still lie in different components are compared, so that no link between groups is lost.
+buckets; a large group of copies falls into one component this way at the cost of a few comparisons
+per item. Then only pairs whose items still lie in different components are compared, so that no link
+between groups is lost: in small buckets directly, in crowded ones by the rarest items they share.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from sonicframe.session import cut_lineage, scratch_location
 from sonicframe.sources.tables import persist_and_reload
 
 #: Rounds of comparing items with the centres of their buckets, and comparisons per item and round.
-ROUNDS = 3
+ROUNDS = 1
 TRIES = 4
+#: Up to this many items, the pairs of a bucket are compared directly.
+SMALL_BUCKET = 64
 
 #: The sorted distinct hashes of a text's shingles.
 Items = Callable[[str], np.ndarray]
@@ -147,19 +149,24 @@ def _rarest_items(sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
 def _links_left(members: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """All links between items that still lie in different components.
 
-    Only items with a similar sketch in one of their buckets are looked at. Variants of one text share
-    most of their set, and so many buckets, without being alike. They are told apart by their
+    In crowded buckets only items with a similar sketch beside them are looked at. Variants of one text
+    share most of their set, and so many buckets, without being alike. They are told apart by their
     rarest items: after the first one that two sets share, enough must be left of both.
     """
-    similar = F.expr("x.key = y.key and x.component <> y.component") & (_distance("x", "y") <= SKETCH_SLACK)
-    rest = members.alias("x").join(members.alias("y"), similar, "left_semi").select("id", "component").distinct()
+    sized = members.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    small, crowded = sized.where(F.col("size") <= SMALL_BUCKET), sized.where(F.col("size") > SMALL_BUCKET)
+    apart = F.expr("x.key = y.key and x.component <> y.component") & (_distance("x", "y") <= SKETCH_SLACK)
+    pairs = small.alias("x").join(small.alias("y"), apart & F.expr("x.id < y.id")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    rest = crowded.alias("x").join(crowded.alias("y"), apart, "left_semi").select("id", "component").distinct()
     rest = cut_lineage(rest)
-    rarest = _rarest_items(sets.join(rest, "id", "left_semi"), percent, items_of)
-    rarest = rarest.join(rest.join(sets.select("id", *SKETCH_COLUMNS), "id"), "id")
-    enough = F.expr(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
-    test = F.expr("x.id < y.id and x.component <> y.component") & enough & (_distance("x", "y") <= SKETCH_SLACK)
-    pairs = rarest.alias("x").join(rarest.alias("y"), (F.col("x.item") == F.col("y.item")) & test)
-    return _confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent, items_of)
+    if not rest.isEmpty():
+        rarest = _rarest_items(sets.join(rest, "id", "left_semi"), percent, items_of)
+        rarest = rarest.join(rest.join(sets.select("id", *SKETCH_COLUMNS), "id"), "id")
+        enough = F.expr(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
+        test = F.expr("x.id < y.id and x.component <> y.component") & enough & (_distance("x", "y") <= SKETCH_SLACK)
+        more = rarest.alias("x").join(rarest.alias("y"), (F.col("x.item") == F.col("y.item")) & test)
+        pairs = pairs.union(more.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    return _confirmed(pairs.distinct(), sets, percent, items_of)
 
 
 def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
@@ -168,8 +175,8 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
     ``members`` has (key, id), ``sets`` has (id, content, sketch columns): the text of each item, of
     which ``items_of`` makes its sorted set, and the set's sketch. Items without a link are absent.
     """
-    members = members.join(sets.select("id", *SKETCH_COLUMNS), "id").distinct()
-    edges = components = None
+    members = members.distinct().join(sets.select("id", *SKETCH_COLUMNS).dropDuplicates(), "id")
+    components = None
     for turn in range(ROUNDS + 1):
         left = cut_lineage(_labelled(members, components))
         if left.isEmpty():
@@ -179,8 +186,8 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
         else:
             found = cut_lineage(_links_left(left, sets, percent, items_of))
         if not found.isEmpty():
-            edges = found if edges is None else edges.union(found)
-            components = connected_components(edges)
+            # earlier components stand for the links that made them
+            components = connected_components(found if components is None else found.union(components))
     if components is None:
         return members.select("id", F.col("id").alias("component")).limit(0)
     return components
