@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe.functions import paths
-from sonicframe.operators import catalog, features, index, neighbors, scaling
+from sonicframe.operators import catalog, features, index, neighbors, scaling, sorted_neighbors
 from sonicframe.operators import lsh as lsh_ops
 from sonicframe.session import scratch_location
 from sonicframe.sources import document_export, feature_store, tables
@@ -135,9 +135,12 @@ def query_track_lookup(spark: SparkSession, tables_dir: str, names: DataFrame, l
 def knn_all_tracks(spark: SparkSession, tables_dir: str, k: int = K, exclude_self: bool = False, out: str | None = None) -> DataFrame:
     """The k nearest index files of every index file (exact), written as the neighbour table."""
     idx = serving_index(spark, tables_dir)
-    result = neighbors.exact_knn(
-        idx.vectors, idx.vectors, k, query_vec="scaled", corpus_vec="scaled", exclude_self=exclude_self
-    )
+    if idx.bounds.count() == 1:
+        result = sorted_neighbors.nearest_in_order(idx.vectors, k, exclude_self)
+    else:
+        result = neighbors.exact_knn(
+            idx.vectors, idx.vectors, k, query_vec="scaled", corpus_vec="scaled", exclude_self=exclude_self
+        )
     return tables.persist_and_reload(result, out or scratch_location(spark, "knn_all_tracks"))
 
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from sonicframe.operators import lsh, neighbors
+from sonicframe.operators import lsh, neighbors, sorted_neighbors
 
 
 def brute(queries, corpus, k, exclude_self=False):
@@ -58,6 +58,23 @@ def test_matches_brute_force_with_ties_and_hot_value(spark, dim):
     same(run(spark, corpus, corpus, 5, exclude_self=True), brute(corpus, corpus, 5, exclude_self=True))
 
 
+@pytest.mark.parametrize("exclude_self", [False, True])
+@pytest.mark.parametrize("block", [4096, 7])
+def test_sorted_search_matches_brute_force(spark, monkeypatch, exclude_self, block):
+    """A value held by a third of the rows, gaps, and values so close that their distances round alike."""
+    monkeypatch.setattr(sorted_neighbors, "BLOCK", block)
+    rng = random.Random(9)
+    values = [0.5] * 50 + [rng.random() for _ in range(60)] + [0.7 + i * 1e-12 for i in range(20)] + [3.0, -40.0, 0.5 + 1e-11]
+    names = rng.sample(range(1000), len(values))
+    corpus = [(f"t{n:03d}", [x]) for n, x in zip(names, values)]
+    table = spark.createDataFrame(corpus, "file string, scaled array<double>")
+    got = {}
+    for r in sorted(sorted_neighbors.nearest_in_order(table, 4, exclude_self).collect(), key=lambda r: (r["file"], r["rank"])):
+        got.setdefault(r["file"], []).append((r["neighbor"], r["distance"]))
+    same(got, brute(corpus, corpus, 4, exclude_self))
+    assert sorted_neighbors.nearest_in_order(table.limit(0), 4).count() == 0
+
+
 def test_k_larger_than_corpus_and_equal_distances(spark):
     corpus = [("b", [1.0]), ("a", [1.0]), ("c", [3.0]), ("d", [-1.0])]
     got = run(spark, corpus, corpus, 10)
