@@ -21,8 +21,9 @@ from sonicframe.llm.text import slices
 from sonicframe.session import cut_lineage, scratch_location
 from sonicframe.sources.tables import persist_and_reload
 
-#: Rounds of comparing items with the centres of their buckets, and comparisons per item and round.
-ROUNDS = 1
+#: Rounds of comparing items with the centres of their buckets, all but the first in crowded buckets
+#: only, and comparisons per item and round.
+ROUNDS = 4
 TRIES = 4
 #: Up to this many items, the pairs of a bucket are compared directly.
 SMALL_BUCKET = 64
@@ -146,6 +147,11 @@ def _rarest_items(sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     return ordered.select("id", "n", F.posexplode(start).alias("at", "o")).where("o.uses > 1").select("id", "n", "at", "o.item")
 
 
+def _sized(members: DataFrame) -> DataFrame:
+    """Add the number of items in each row's bucket."""
+    return members.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+
+
 def _links_left(members: DataFrame, sets: DataFrame, percent: int, items_of: Items) -> DataFrame:
     """All links between items that still lie in different components.
 
@@ -153,7 +159,7 @@ def _links_left(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
     share most of their set, and so many buckets, without being alike. They are told apart by their
     rarest items: after the first one that two sets share, enough must be left of both.
     """
-    sized = members.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    sized = _sized(members)
     small, crowded = sized.where(F.col("size") <= SMALL_BUCKET), sized.where(F.col("size") > SMALL_BUCKET)
     apart = F.expr("x.key = y.key and x.component <> y.component") & (_distance("x", "y") <= SKETCH_SLACK)
     pairs = small.alias("x").join(small.alias("y"), apart & F.expr("x.id < y.id")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
@@ -177,17 +183,25 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
     """
     members = members.distinct().join(sets.select("id", *SKETCH_COLUMNS).dropDuplicates(), "id")
     components = None
-    for turn in range(ROUNDS + 1):
-        left = cut_lineage(_labelled(members, components))
+
+    def joined(found: DataFrame) -> DataFrame | None:
+        """The components with new links added; earlier components stand for the links that made them."""
+        if found.isEmpty():
+            return components
+        return connected_components(found if components is None else found.union(components))
+
+    crowded = members
+    for turn in range(ROUNDS):
+        left = _labelled(crowded, components)
+        if turn == 1:
+            left = _sized(left).where(F.col("size") > SMALL_BUCKET).drop("size")
+        left = cut_lineage(left)
         if left.isEmpty():
             break
-        if turn < ROUNDS:
-            found = cut_lineage(_confirmed(_nearest_centres(left, turn), sets, percent, items_of))
-        else:
-            found = cut_lineage(_links_left(left, sets, percent, items_of))
-        if not found.isEmpty():
-            # earlier components stand for the links that made them
-            components = connected_components(found if components is None else found.union(components))
-    if components is None:
-        return members.select("id", F.col("id").alias("component")).limit(0)
-    return components
+        if turn == 1:
+            crowded = left.drop("component")
+        components = joined(cut_lineage(_confirmed(_nearest_centres(left, turn), sets, percent, items_of)))
+    left = cut_lineage(_labelled(members, components))
+    if not left.isEmpty():
+        components = joined(cut_lineage(_links_left(left, sets, percent, items_of)))
+    return members.select("id", F.col("id").alias("component")).limit(0) if components is None else components
