@@ -100,7 +100,9 @@ def mix_documents(
     text = F.coalesce(F.col(text_col), F.lit(""))
     keys = {"_source": F.col(source_col), "_lang": F.col(lang_col), "_topic": topic(text), "_tokens": word_count(text)}
     names = {"source": "_source", "lang": "_lang", "topic": "_topic"}
-    keyed = docs.select("*", *(c.alias(n) for n, c in keys.items()))
+    keys["_draw"] = F.pmod(F.xxhash64(id_col, text, F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    # the document's own columns stay in a struct, where no name can clash
+    keyed = docs.select(F.struct("*").alias("_document"), *(c.alias(n) for n, c in keys.items()))
     cells = cut_lineage(keyed.groupBy("_source", "_lang", "_topic").agg(F.sum("_tokens").alias("tokens")))
     targets = targets or {d: capped_targets(cells, n, MOST[d]) for d, n in names.items()}
     fitted = fit_weights(cells, {names[d]: t for d, t in targets.items()})
@@ -112,9 +114,8 @@ def mix_documents(
     )
     small = F.broadcast(rates) if most[1] <= BROADCAST_CELLS else rates
     joined = keyed.join(small, F.expr("_source <=> s and _lang <=> l and _topic = t"))
-    draw = F.pmod(F.xxhash64(id_col, text, F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    own = [c for c in docs.columns if c not in ("topic", "tokens", "probability", "kept")]
+    own = [F.col("_document").getField(c).alias(c) for c in docs.columns if c not in ("topic", "tokens", "probability", "kept")]
     return joined.select(
         *own, F.col("_topic").alias("topic"), F.col("_tokens").alias("tokens"), F.col("_probability").alias("probability"),
-        (draw < F.col("_probability")).alias("kept"),
+        (F.col("_draw") < F.col("_probability")).alias("kept"),
     )

@@ -288,6 +288,9 @@ def test_mixing_meets_its_targets(spark, docs, empty):
     mixed = mixing.mix_documents(docs)
     assert mixed.count() == docs.count() and mixed.where("probability between 0 and 1").count() == docs.count()
     assert mixing.mix_documents(empty).count() == 0
+    clashing = docs.select("*", *(F.lit("own").alias(c) for c in ("t", "s", "l", "_source", "_draw", "_document")))
+    again = mixing.mix_documents(clashing)
+    assert again.where("t = 'own' and _source = 'own' and kept").count() == mixed.where("kept").count()
 
 
 def test_text_hashes_follow_the_words():
