@@ -6,17 +6,26 @@ held in one place: the minimum is pre-aggregated and the join may split a crowde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe.session import cut_lineage
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so once the JVM has collected those plans, which may take half an hour by itself. Loops
+    of many small shuffles would fill the executors' disks with files until then.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
+    """Link every larger neighbour of a node to the smallest of the node and its neighbours; edges may repeat."""
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonicframe.llm.components import connected_components
+from sonicframe.llm.components import connected_components, release_shuffles
 from sonicframe.llm.minhash import SKETCH_COLUMNS, SKETCH_SLACK
 from sonicframe.llm.text import slices
 from sonicframe.session import cut_lineage, scratch_location
@@ -188,7 +188,9 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
         """The components with new links added; earlier components stand for the links that made them."""
         if found.isEmpty():
             return components
-        return connected_components(found if components is None else found.union(components))
+        joint = connected_components(found if components is None else found.union(components))
+        release_shuffles(joint.sparkSession)
+        return joint
 
     crowded = members
     for turn in range(ROUNDS):
