@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sonicframe.llm.links import bucket_members, candidate_filter, link_groups
 from sonicframe.llm.minhash import SET_SCHEMA, MinHash, set_batch
-from sonicframe.llm.text import LOWER_BYTES, mix, slices
+from sonicframe.llm.text import LOWER_BYTES, mix, slices, unused_name
 from sonicframe.session import scratch_location
 from sonicframe.sources.tables import persist_and_reload
 
@@ -132,11 +132,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     such texts stay as they are, null ones too. Rows that repeat id and text lose the same lines.
     """
     extra = repeated_lines(docs, id_col, text_col, percent)
-    doc = F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")))
-    joined = docs.select("*", doc.alias("_doc")).join(extra.select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines")), "_doc", "left")
-    kept = F.filter(F.split(text_col, "\n", -1), lambda _, n: ~F.array_contains("_lines", n))
+    doc, lines = (unused_name(n, docs.columns) for n in ("doc", "lines"))
+    keyed = docs.withColumn(doc, F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit(""))))
+    joined = keyed.join(extra.select(F.col("doc").alias(doc), F.col("lines").alias(lines)), doc, "left")
+    kept = F.filter(F.split(text_col, "\n", -1), lambda _, n: ~F.array_contains(lines, n))
     names = [c for c in docs.columns if c != "dropped_lines"]
     return joined.select(
-        *(F.when(F.col("_lines").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c) for c in names),
-        F.coalesce(F.array_sort("_lines"), F.array().cast("array<int>")).alias("dropped_lines"),
+        *(F.when(F.col(lines).isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c) for c in names),
+        F.coalesce(F.array_sort(lines), F.array().cast("array<int>")).alias("dropped_lines"),
     )

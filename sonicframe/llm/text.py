@@ -113,3 +113,10 @@ def slices(batches, most_rows: int = 512, most_bytes: int = 4_000_000) -> Iterat
         rows = max(1, min(most_rows, batch.num_rows * most_bytes // max(1, batch.nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def unused_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores before it until no column in ``taken`` has it."""
+    while name.lower() in {c.lower() for c in taken}:
+        name = "_" + name
+    return name

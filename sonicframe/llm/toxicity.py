@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.llm.text import slices
+from sonicframe.llm.text import slices, unused_name
 from sonicframe.session import scratch_location
 from sonicframe.sources.tables import persist_and_reload
 
@@ -266,7 +266,11 @@ def _sample(rows: DataFrame, most: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def score_toxicity(docs: DataFrame, fitted: Fitted, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """Add the probability that each text is toxic; null and empty texts get that of a text without words."""
+    """Add the probability that each text is toxic; null and empty texts get that of a text without words.
+
+    Words that no labelled text has count slightly for the class with fewer labelled words, so a text of
+    such words only may pass for toxic.
+    """
     curve = fitted.curve
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = _features(docs.select(F.xxhash64(text).alias("doc"), text.alias("text"), F.lit(None).cast("int").alias("label")), fitted.models, fitted.rare)
@@ -275,9 +279,10 @@ def score_toxicity(docs: DataFrame, fitted: Fitted, text_col: str = "text", scor
     def score(x: pd.Series) -> pd.Series:
         return pd.Series(curve(np.array(x.tolist()).reshape(-1, 3)))
 
-    scores = found.select(F.col("doc").alias("_doc"), score("x").alias("_score"))
+    doc, result = (unused_name(n, docs.columns) for n in ("doc", "result"))
+    scores = found.select(F.col("doc").alias(doc), score("x").alias(result))
     names = [c for c in docs.columns if c != score_col]
-    return docs.withColumn("_doc", F.xxhash64(text)).join(scores, "_doc", "left").select(*names, F.col("_score").alias(score_col))
+    return docs.withColumn(doc, F.xxhash64(text)).join(scores, doc, "left").select(*names, F.col(result).alias(score_col))
 
 
 def held_out(id_col: str | Column) -> Column:

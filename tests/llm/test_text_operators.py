@@ -197,6 +197,15 @@ def test_short_lines_are_compared_too(spark):
     assert [r["text"] for r in out] == [rows[0][1], "\n  \nabc", "own words"]
 
 
+def test_documents_may_have_columns_of_any_name(spark):
+    names = ["doc", "_doc", "lines", "Result", "id"]
+    table = spark.createDataFrame([(i, "one line\nthe same line", i % 2, *names) for i in range(4)], ["doc_id", "text", "toxic", *names])
+    out = line_dedup.drop_repeated_lines(table)
+    assert out.columns == [*table.columns, "dropped_lines"] and {(r["doc"], r["_doc"], r["lines"]) for r in out.collect()} == {("doc", "_doc", "lines")}
+    scored = toxicity.score_toxicity(table, toxicity.fit_toxicity(table))
+    assert scored.columns == [*table.columns, "score"] and {(r["doc"], r["_doc"], r["Result"]) for r in scored.collect()} == {("doc", "_doc", "Result")}
+
+
 def test_fingerprints_estimate_weighted_similarity(docs, rows, empty):
     out = fingerprints.compare_with_next(docs).collect()
     ordered = sorted(rows, key=lambda r: (_key(r[0]), r[1].encode()))
