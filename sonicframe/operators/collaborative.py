@@ -1,20 +1,20 @@
 """Collaborative filtering on implicit play counts with MLlib's alternating least squares.
 
-MLlib computes the factorization and the blocked user-by-item scoring. Played tracks are removed
-exactly: most users are served from one ``recommendForAllUsers`` call asking for k plus a high
-quantile of the per-user played count, and the few heavier users get a second call sized by
-their own largest played count, so every user keeps k unplayed tracks when that many exist.
+MLlib computes the factorization. Its own recommendations cannot leave out what a user played, so asking
+for enough of them would take lists as long as the longest history; ``top_products`` ranks unplayed tracks only.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonicframe.operators.ranking import global_rank
+from sonicframe.operators.top_products import top_products
 from sonicframe.session import cut_lineage
 
+
 def observations(interactions: DataFrame) -> DataFrame:
     """Pairs with plays > 0 as ALS input: ``user, item, rating, user_id, track_id``.
 
@@ -35,29 +35,8 @@ def fit(obs: DataFrame, factors: int = 10, reg: float = 0.1, alpha: float = 1.0,
     return als.fit(obs)
 
 
-def _explode(recs: DataFrame) -> DataFrame:
-    return recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
-    )
-
-
-def recommend_unplayed(model: ALSModel, obs: DataFrame, k: int = 10, quantile: float = 0.99) -> DataFrame:
+def recommend_unplayed(model: ALSModel, obs: DataFrame, k: int = 10) -> DataFrame:
     """Top-k unplayed observed tracks per user by ``x_u . y_i``: ``user_id, rank, track_id, score``."""
-    played = obs.select("user", "item").distinct()
-    per_user = played.groupBy("user").agg(F.count(F.lit(1)).alias("p"))
-    q = per_user.agg(F.percentile_approx("p", quantile).alias("q"), F.max("p").alias("m")).first()
-    if q["m"] is None:
-        return obs.sparkSession.createDataFrame([], "user_id bigint, rank int, track_id bigint, score double")
-    light_n = k + int(q["q"])
-    candidates = _explode(model.recommendForAllUsers(light_n)).join(
-        per_user.where(F.col("p") <= q["q"]).select("user"), "user", "left_semi"
-    )
-    heavy = per_user.where(F.col("p") > q["q"])
-    if int(q["m"]) > int(q["q"]):
-        heavy_n = k + int(q["m"])
-        candidates = candidates.unionByName(_explode(model.recommendForUserSubset(heavy.select("user"), heavy_n)))
-    unplayed = candidates.join(played, ["user", "item"], "left_anti")
-    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    ranked = unplayed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = top_products(model.userFactors, model.itemFactors, obs.select("user", "item"), k)
     named = ranked.join(obs.select("user", "user_id").distinct(), "user").join(obs.select("item", "track_id").distinct(), "item")
-    return named.select("user_id", F.col("rank").cast("int"), "track_id", "score")
+    return named.select("user_id", "rank", "track_id", "score")
