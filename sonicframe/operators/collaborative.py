@@ -27,8 +27,11 @@ def observations(interactions: DataFrame) -> DataFrame:
 
 
 def fit(obs: DataFrame, factors: int = 10, reg: float = 0.1, alpha: float = 1.0, iterations: int = 10,
-        seed: int = 0) -> ALSModel:
+        seed: int = 0, blocks: int = 10) -> ALSModel:
+    """A factorization of ``obs``. Every step sends an item's factors to each of the ``blocks`` with a user of it,
+    and back, so fewer blocks take less work in all, and more of them let more tasks share it."""
     als = ALS(
+        numUserBlocks=blocks, numItemBlocks=blocks,
         rank=factors, regParam=reg, alpha=alpha, maxIter=iterations, implicitPrefs=True,
         userCol="user", itemCol="item", ratingCol="rating", seed=seed, coldStartStrategy="drop",
     )
