@@ -8,6 +8,7 @@ import random
 import pytest
 
 from sonicframe.operators import lsh, neighbors, sorted_neighbors
+from sonicframe.plans import activity
 
 
 def brute(queries, corpus, k, exclude_self=False):
@@ -75,6 +76,28 @@ def test_sorted_search_matches_brute_force(spark, monkeypatch, exclude_self, blo
     assert sorted_neighbors.nearest_in_order(table.limit(0), 4).count() == 0
 
 
+def test_nearest_free_rows_match_brute_force(spark, monkeypatch):
+    """Users who played most files look up a few only; shared values and ties by rounding are answered exactly."""
+    rng = random.Random(5)
+    values = [0.5] * 30 + [rng.random() for _ in range(60)] + [0.7 + i * 1e-12 for i in range(20)]
+    files = [(f"{n:06d}.mp3", [x]) for n, x in zip(rng.sample(range(1000), len(values)), values)] + [("intro.mp3", [0.71])]
+    tastes = [(u, [rng.choice([0.5, 0.7, -0.1, 1.2, rng.random()])]) for u in range(60)]
+    played = [(u, int(f[:6])) for u, _ in tastes for f, _ in files[:-1] if rng.random() < u / 60] + [(3, 5000)]
+    had, want = set(played), {}
+    for u, (t,) in tastes:
+        free = [(round(abs(x - t), 9), f) for f, (x,) in files if f == "intro.mp3" or (u, int(f[:6])) not in had]
+        want |= {(u, i + 1): f for i, (_, f) in enumerate(sorted(free)[:4])}
+    asked = []
+    general = activity.nearest_unplayed
+    monkeypatch.setattr(activity, "nearest_unplayed", lambda taste, *rest: asked.append(taste.count()) or general(taste, *rest))
+    got = activity.recommend_from_taste(
+        spark.createDataFrame(tastes, "user_id bigint, taste array<double>"), spark.createDataFrame(played, "user_id bigint, track_id bigint"),
+        spark.createDataFrame(files, "file string, scaled array<double>"), 4,
+    ).collect()
+    assert {(r["user_id"], r["rank"]): r["file"] for r in got} == want and len(got) == len(want)
+    assert sum(asked) < len(tastes) / 2
+
+
 def test_k_larger_than_corpus_and_equal_distances(spark):
     corpus = [("b", [1.0]), ("a", [1.0]), ("c", [3.0]), ("d", [-1.0])]
     got = run(spark, corpus, corpus, 10)
