@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonicframe.operators import events, overlap
+from sonicframe.session import scratch_location
+from sonicframe.sources import tables
 
 
 def merge_artists(artists: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -34,6 +36,7 @@ def similar_artists(clean: DataFrame, tracks: DataFrame, merged: DataFrame, k: i
     owners = tracks.join(merged, "artist_id").select("track_id", F.col("merged_id").alias("artist_id")).distinct()
     # Plays are first made distinct per track, so a hit track joins one row per listener.
     listeners = events.played_tracks(clean).join(owners, "track_id").select("user_id", "artist_id").distinct()
+    listeners = tables.persist_and_reload(listeners, scratch_location(clean.sparkSession, "artist_listeners"))
     top = overlap.best(overlap.similar_items(listeners, ["user_id"], "artist_id"), ["artist_id"], "similarity", "other", k)
     names = merged.where("artist_id = merged_id").select("artist_id", "artist_name")
     return top.join(names, "artist_id").join(

@@ -8,7 +8,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from sonicframe.operators import artists, events, next_tracks
+from sonicframe.operators import artists, events, next_tracks, overlap
 
 EVENTS = (
     "event_id bigint, ts timestamp, received_at timestamp, user_id bigint, session_id bigint, track_id bigint, event_type string, "
@@ -84,3 +84,12 @@ def test_nobody_listening(spark):
     _, table = _listening(spark)
     nothing = events.clean_events(table.limit(0), spark.createDataFrame([], "track_id bigint"))
     assert next_tracks.recommend_next(nothing).count() == 0
+
+
+def test_pairs_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    """Twelve groups of ten items hold 540 pairs, so tasks of at most 30 pairs make 18 of them."""
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", 30)
+    table = spark.createDataFrame([(g, i) for g in range(12) for i in range(10)], "g bigint, item bigint")
+    found = overlap.similar_items(table, ["g"], "item")
+    assert ", 18), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["shared"], round(r["similarity"], 9)) for r in found.collect()} == {(12, 1.0)} and found.count() == 90
