@@ -107,7 +107,8 @@ def session_scores(now: DataFrame, bounds: DataFrame, similar: DataFrame, played
     ship_package(now.sparkSession)
     blocks = max(LEAST_BLOCKS, -(-similar.count() // BLOCK_ROWS))
     block = F.pmod(F.xxhash64("next"), F.lit(blocks)).cast("int")
-    nothing, none = F.lit(None).cast("double"), F.lit(None).cast("array<bigint>")
+    # Empty lists, not null ones: while a batch is filled, each row goes through all null lists at its end again.
+    nothing, none = F.lit(None).cast("double"), F.array().cast("array<bigint>")
     sessions = now.groupBy("user_id", "session_id").agg(F.collect_list("track_id").alias("tracks")).join(bounds, "user_id")
     rows = (
         similar.select(block, F.lit(_SIMILAR), "track_id", "next", "similarity", nothing, none),

@@ -8,7 +8,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from sonicframe.operators import artists, events, next_tracks, overlap
+from sonicframe.operators import artists, events, next_tracks, overlap, session_scores
 
 EVENTS = (
     "event_id bigint, ts timestamp, received_at timestamp, user_id bigint, session_id bigint, track_id bigint, event_type string, "
@@ -93,3 +93,18 @@ def test_pairs_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
     found = overlap.similar_items(table, ["g"], "item")
     assert ", 18), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
     assert {(r["shared"], round(r["similarity"], 9)) for r in found.collect()} == {(12, 1.0)} and found.count() == 90
+
+
+def test_rows_for_session_scores_hold_no_null_lists(spark, monkeypatch):
+    """Long runs of null lists make a batch for Python take time by the square of its rows."""
+    similar = spark.createDataFrame([(1, 100, 0.5), (1, 101, 0.7)], "track_id bigint, next bigint, similarity double")
+    dealt = []
+    general = type(similar).mapInArrow
+    monkeypatch.setattr(type(similar), "mapInArrow", lambda rows, *rest: dealt.append(rows) or general(rows, *rest))
+    found = session_scores.session_scores(
+        spark.createDataFrame([(7, 70, 1)], "user_id bigint, session_id bigint, track_id bigint"),
+        spark.createDataFrame([(7, 0.0, 0.0)], "user_id bigint, reached double, least double"),
+        similar, spark.createDataFrame([(7, 1)], "user_id bigint, next bigint"), 5, next_tracks.TIE,
+    )
+    assert {(r["track_id"], r["score"]) for r in found.collect()} == {(100, 0.5), (101, 0.7)}
+    assert dealt[0].where("tracks is null").isEmpty()
