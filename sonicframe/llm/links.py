@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonicframe.llm.components import connected_components, release_shuffles
+from sonicframe.llm.components import connected_components, release_shuffles, stored
 from sonicframe.llm.minhash import SKETCH_COLUMNS, SKETCH_SLACK
 from sonicframe.llm.text import slices
-from sonicframe.session import cut_lineage, scratch_location
+from sonicframe.session import scratch_location
 from sonicframe.sources.tables import persist_and_reload
 
 #: Rounds of comparing items with the centres of their buckets, all but the first in crowded buckets
@@ -164,8 +164,8 @@ def _links_left(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
     apart = F.expr("x.key = y.key and x.component <> y.component") & (_distance("x", "y") <= SKETCH_SLACK)
     pairs = small.alias("x").join(small.alias("y"), apart & F.expr("x.id < y.id")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     rest = crowded.alias("x").join(crowded.alias("y"), apart, "left_semi").select("id", "component").distinct()
-    rest = cut_lineage(rest)
-    if not rest.isEmpty():
+    rest, count = stored(rest)
+    if count:
         rarest = _rarest_items(sets.join(rest, "id", "left_semi"), percent, items_of)
         rarest = rarest.join(rest.join(sets.select("id", *SKETCH_COLUMNS), "id"), "id")
         enough = F.expr(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
@@ -184,9 +184,10 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
     members = members.distinct().join(sets.select("id", *SKETCH_COLUMNS).dropDuplicates(), "id")
     components = None
 
-    def joined(found: DataFrame) -> DataFrame | None:
+    def joined(links: DataFrame) -> DataFrame | None:
         """The components with new links added; earlier components stand for the links that made them."""
-        if found.isEmpty():
+        found, count = stored(links)
+        if not count:
             return components
         joint = connected_components(found if components is None else found.union(components))
         release_shuffles(joint.sparkSession)
@@ -197,13 +198,13 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int, items_of: Ite
         left = _labelled(crowded, components)
         if turn == 1:
             left = _sized(left).where(F.col("size") > SMALL_BUCKET).drop("size")
-        left = cut_lineage(left)
-        if left.isEmpty():
+        left, count = stored(left)
+        if not count:
             break
         if turn == 1:
             crowded = left.drop("component")
-        components = joined(cut_lineage(_confirmed(_nearest_centres(left, turn), sets, percent, items_of)))
-    left = cut_lineage(_labelled(members, components))
-    if not left.isEmpty():
-        components = joined(cut_lineage(_links_left(left, sets, percent, items_of)))
+        components = joined(_confirmed(_nearest_centres(left, turn), sets, percent, items_of))
+    left, count = stored(_labelled(members, components))
+    if count:
+        components = joined(_links_left(left, sets, percent, items_of))
     return members.select("id", F.col("id").alias("component")).limit(0) if components is None else components

@@ -137,6 +137,25 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert out == {i: 100 for i in range(101, 161)} | {i: 7 for i in range(200, 400)}
 
 
+def test_few_links_take_few_tasks(spark):
+    """However many shuffle partitions there are, a handful of links must not be dealt to all of them in each round."""
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("few links", "components")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a bigint, b bigint"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {s for j in tracker.getJobIdsForGroup("few links") for s in tracker.getJobInfo(j).stageIds}
+    found = [i.numCompletedTasks for s in stages if (i := tracker.getStageInfo(s))]
+    assert found and sum(found) < 600
+
+
 def test_token_files_hold_the_ids_of_the_library(spark, docs, rows, empty, tmp_store):
     from tokenizers import Tokenizer
 
