@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sonicframe.llm.links import bucket_members, candidate_filter, link_groups
 from sonicframe.llm.minhash import SET_SCHEMA, MinHash, set_batch
 from sonicframe.llm.text import shingle_set, slices
-from sonicframe.session import scratch_location
+from sonicframe.session import scratch_location, short_lived_shuffles
 from sonicframe.sources.tables import persist_and_reload
 
 #: At a similarity of 0.75, two sets miss each other in all 48 bands once in 400,000 pairs.
@@ -70,15 +70,16 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = persist_and_reload(_signatures(rows, shingle_words), scratch_location(spark, "near-signatures"))
-    # Equal sets are one item, named by the smallest id, so exact copies never meet in a bucket.
-    filled = signed.where("id is not null and n_shingles > 0")
-    items = filled.groupBy("n_shingles", "f1", "f2").agg(F.min("id").alias("id"))
-    first = filled.join(items.select("id", "n_shingles", "f1", "f2"), ["id", "n_shingles", "f1", "f2"])
-    members = bucket_members(first.select(F.explode("keys").alias("key"), "id"), "near-buckets")
-    candidates = members.select("id").distinct()
-    sets = _sets(rows, shingle_words, candidate_filter(candidates)).join(candidates, "id", "left_semi")
-    groups = link_groups(members, persist_and_reload(sets, scratch_location(spark, "near-sets")), percent, partial(shingle_set, size=shingle_words))
+    with short_lived_shuffles(spark):
+        signed = persist_and_reload(_signatures(rows, shingle_words), scratch_location(spark, "near-signatures"))
+        # Equal sets are one item, named by the smallest id, so exact copies never meet in a bucket.
+        filled = signed.where("id is not null and n_shingles > 0")
+        items = filled.groupBy("n_shingles", "f1", "f2").agg(F.min("id").alias("id"))
+        first = filled.join(items.select("id", "n_shingles", "f1", "f2"), ["id", "n_shingles", "f1", "f2"])
+        members = bucket_members(first.select(F.explode("keys").alias("key"), "id"), "near-buckets")
+        candidates = members.select("id").distinct()
+        sets = _sets(rows, shingle_words, candidate_filter(candidates)).join(candidates, "id", "left_semi")
+        groups = link_groups(members, persist_and_reload(sets, scratch_location(spark, "near-sets")), percent, partial(shingle_set, size=shingle_words))
     same_set = filled.select("id", "n_shingles", "f1", "f2").join(
         items.withColumnRenamed("id", "first_id"), ["n_shingles", "f1", "f2"]
     )

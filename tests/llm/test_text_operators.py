@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -156,6 +157,21 @@ def test_few_links_take_few_tasks(spark):
     assert found and sum(found) < 600
 
 
+def test_grouping_leaves_no_shuffle_files(spark, docs):
+    def files() -> int:
+        held = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return held.mkString("\n").count("/shuffle_")
+
+    docs.count()
+    before = files()
+    near_dedup.near_duplicates(docs)
+    for _ in range(50):  # they are deleted in the background
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before
+
+
 def test_token_files_hold_the_ids_of_the_library(spark, docs, rows, empty, tmp_store):
     from tokenizers import Tokenizer
 
